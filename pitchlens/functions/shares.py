@@ -26,19 +26,20 @@ def round_pct(share: Column) -> Column:
 
 
 def counts_with_pct(rows: DataFrame, group: list[str], value: str, out_value: str | None = None,
-                    rounded: bool = True, pct_col: str = "pct") -> DataFrame:
+                    rounded: bool = True, pct_col: str = "pct", weight: str | None = None) -> DataFrame:
     """Count rows per (group, value) and give each count's share of its group.
 
     Rows whose `value` is null are left out of both counts and totals, and
     unobserved combinations get no zero row. The count is a partial
     (map-side) aggregate, so the shuffle moves one row per observed
     combination per task, and the share is a window over those counts only.
+    With `weight`, rows are pre-aggregated counts and their weights are summed.
     """
     out_value = out_value or value
     counted = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("count"))
     )
     if out_value != value:
         counted = counted.withColumnRenamed(value, out_value)

@@ -57,7 +57,8 @@ def by_game(df: DataFrame) -> DataFrame:
     return df.repartition(*S.GAME_KEY)
 
 
-def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple[str, ...] = (),
+                      per_pa: tuple[str, ...] = ()) -> DataFrame:
     """Classify every plate appearance of every (pitcher, game).
 
     Returns one row per (pitcher, game_pk, inning, inning_topbot,
@@ -75,8 +76,10 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
     - ``bucket``: the situation label, or null.
     - ``game_date``: the game's date.
 
-    `carry` names extra pitch columns copied from the first pitch's row.
-    The input should already be partitioned with `by_game`.
+    `carry` names extra pitch columns copied from the first pitch's row;
+    `per_pa` names columns constant over a PA (such as batter), kept as
+    their greatest value over all of the PA's rows. The input should
+    already be partitioned with `by_game`.
     """
     label = label or label_column(pitches)
     cols = set(pitches.columns)
@@ -94,7 +97,8 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
     first = F.max(F.when(F.col(label).isNotNull(), ranked))
 
     pa = pitches.groupBy("pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number").agg(
-        first.alias("first"), F.max("game_date").alias("game_date")
+        first.alias("first"), F.max("game_date").alias("game_date"),
+        *[F.max(c).alias(c) for c in per_pa],
     )
 
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
@@ -173,7 +177,7 @@ def pa_orders(pitches: DataFrame) -> DataFrame:
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
     keys = ["pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number"]
     return (
-        by_game(pitches.select(*keys)).groupBy(*keys).agg()
+        by_game(pitches.select(*keys)).distinct()
         .withColumn("pa_order", F.dense_rank().over(half))
     )
 

@@ -58,8 +58,18 @@ def resolved_first_name(label: str) -> F.Column:
     return by_code
 
 
-def detail_rows(pa: DataFrame, codes: DataFrame, label: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Bucketed first pitches of started games with resolved names."""
+def with_first_name(pa: DataFrame, codes: DataFrame, label: str, out: str = "pitch_name") -> DataFrame:
+    """Add the resolved display name of each PA's first pitch as `out`."""
+    named = with_code_names(pa.withColumn("__code", F.col("first.pitch_type")), codes, code_col="__code")
+    return named.withColumn(out, resolved_first_name(label)).drop("__code", "dictionary_name")
+
+
+def detail_rows(pa: DataFrame, codes: DataFrame, label: str, carry: tuple[str, ...] = (),
+                pa_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Bucketed first pitches of started games with resolved names.
+
+    `carry` columns come from the first pitch's row, `pa_cols` from the PA.
+    """
     bucketed = pa.where(F.col("started") & F.col("bucket").isNotNull())
     named = with_code_names(
         bucketed.withColumn("__code", F.col("first.pitch_type")), codes, code_col="__code"
@@ -68,31 +78,41 @@ def detail_rows(pa: DataFrame, codes: DataFrame, label: str, carry: tuple[str, .
         "pitcher", "game_pk", F.col("first.game_date").alias("game_date"), "at_bat_number", "bucket",
         resolved_first_name(label).alias("pitch_name"),
         *[F.col(f"first.{c}").alias(c) for c in carry],
+        *[F.col(c) for c in pa_cols],
     )
 
 
 def detail_projection(pitches: DataFrame, codes: DataFrame, start: dt.date | None = S.DEFAULT_START,
                       end: dt.date | None = S.DEFAULT_END, game_type: str | None = S.REGULAR_SEASON,
-                      carry: tuple[str, ...] = ()) -> DataFrame:
+                      carry: tuple[str, ...] = (), pa_cols: tuple[str, ...] = ()) -> DataFrame:
     """League-wide detail: the report's rules for every pitcher in the feed, rostered or not."""
     label = label_column(pitches)
-    pa = plate_appearances(scoped_pitches(pitches, None, start, end, game_type), label, carry)
-    return detail_rows(pa, codes, label, carry)
+    pa = plate_appearances(scoped_pitches(pitches, None, start, end, game_type), label, carry,
+                           _per_pa(pa_cols))
+    return detail_rows(pa, codes, label, carry, pa_cols)
+
+
+def _per_pa(pa_cols: tuple[str, ...]) -> tuple[str, ...]:
+    derived = {"inning", "inning_topbot", "pa_order", "slot_seq", "fresh", "fresh_leadoff", "started"}
+    return tuple(c for c in pa_cols if c not in derived)
 
 
 def first_pitch_detail(pitches: DataFrame, roster: DataFrame, codes: DataFrame,
                        start: dt.date | None = S.DEFAULT_START, end: dt.date | None = S.DEFAULT_END,
-                       game_type: str | None = S.REGULAR_SEASON, carry: tuple[str, ...] = ()) -> DataFrame:
+                       game_type: str | None = S.REGULAR_SEASON, carry: tuple[str, ...] = (),
+                       pa_cols: tuple[str, ...] = ()) -> DataFrame:
     """Per rostered pitcher, each start's bucketed first pitches.
 
     Columns: pitcher, name, game_pk, game_date, at_bat_number, bucket,
-    pitch_name (+ `carry`). The roster must list each name and each id
-    once; the job fails with a message otherwise.
+    pitch_name (+ `carry` from the first pitch's row, + `pa_cols` of the
+    PA). The roster must list each name and each id once; the job fails
+    with a message otherwise.
     """
     roster = validated_roster(roster)
     label = label_column(pitches)
-    pa = plate_appearances(scoped_pitches(pitches, roster, start, end, game_type), label, carry)
-    return attach_roster_names(detail_rows(pa, codes, label, carry), roster)
+    pa = plate_appearances(scoped_pitches(pitches, roster, start, end, game_type), label, carry,
+                           _per_pa(pa_cols))
+    return attach_roster_names(detail_rows(pa, codes, label, carry, pa_cols), roster)
 
 
 def summary_from_detail(detail: DataFrame, keys: tuple[str, ...] = ("pitcher", "name")) -> DataFrame:
@@ -178,47 +198,44 @@ def sql_first_pitches(scope: str) -> str:
     starts AS (SELECT DISTINCT pitcher, game_pk FROM {scope} WHERE inning = 1)"""
 
 
-SQL_SCOPE_ROSTERED = """
-    scope AS (
-      SELECT * FROM pitches
-      WHERE game_type = 'R' AND game_date BETWEEN DATE '2026-03-01' AND DATE '2026-12-31'
-        AND pitcher IN (SELECT pitcher FROM roster)
-    )"""
+def sql_scope(rostered: bool = True, dated: bool = True) -> str:
+    """CTE `scope`: regular-season pitches, optionally in the default range and rostered."""
+    conds = ["game_type = 'R'"]
+    if dated:
+        conds.append("game_date BETWEEN DATE '2026-03-01' AND DATE '2026-12-31'")
+    if rostered:
+        conds.append("pitcher IN (SELECT pitcher FROM roster)")
+    return f"""
+    scope AS (SELECT * FROM pitches WHERE {' AND '.join(conds)})"""
 
-SQL_SCOPE_LEAGUE = """
-    scope AS (
-      SELECT * FROM pitches
-      WHERE game_type = 'R' AND game_date BETWEEN DATE '2026-03-01' AND DATE '2026-12-31'
-    )"""
 
 SQL_RESOLVED_NAME = (
     f"coalesce({sql_clean('b.pitch_name')}, c.name, b.pitch_type)"
 )
 
-DETAIL_PROJECTION_SQL = f"""
-WITH {SQL_SCOPE_LEAGUE},
-{sql_first_pitches('scope')}
-SELECT b.pitcher, b.game_pk, b.game_date, b.at_bat_number, b.bucket,
-       {SQL_RESOLVED_NAME} AS pitch_name
-FROM bucketed b
-JOIN starts st ON st.pitcher = b.pitcher AND st.game_pk = b.game_pk
-LEFT JOIN pitch_codes c ON c.code = b.pitch_type
-WHERE b.bucket IS NOT NULL
-"""
 
-FIRST_PITCH_DETAIL_SQL = f"""
-WITH {SQL_SCOPE_ROSTERED},
+def sql_detail(rostered: bool = True, dated: bool = True, extra: str = "") -> str:
+    """The detail rows: bucketed first pitches of starts, names resolved."""
+    name_col = "r.name, " if rostered else ""
+    roster_join = "JOIN roster r ON r.pitcher = b.pitcher" if rostered else ""
+    return f"""
+WITH {sql_scope(rostered, dated)},
 {sql_first_pitches('scope')}
-SELECT b.pitcher, r.name, b.game_pk, b.game_date, b.at_bat_number, b.bucket,
-       {SQL_RESOLVED_NAME} AS pitch_name
+SELECT b.pitcher, {name_col}b.game_pk, b.game_date, b.at_bat_number, b.bucket,
+       {SQL_RESOLVED_NAME} AS pitch_name{extra}
 FROM bucketed b
 JOIN starts st ON st.pitcher = b.pitcher AND st.game_pk = b.game_pk
-JOIN roster r ON r.pitcher = b.pitcher
+{roster_join}
 LEFT JOIN pitch_codes c ON c.code = b.pitch_type
 WHERE b.bucket IS NOT NULL
 """
 
 
+DETAIL_PROJECTION_SQL = sql_detail(rostered=False)
+
+FIRST_PITCH_DETAIL_SQL = sql_detail()
+
+
 def sql_mix(source: str, group: str, value: str, out_value: str | None = None) -> str:
     """Count and half-even pct of `value` per `group` over the rows of `source`."""
     out_value = out_value or value
