@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlens.plans import audits, first_pitch, mixes, steps
+from pitchlens.plans import audits, first_pitch, mixes, refresh, steps
+from pitchlens.session import fresh_folder
+from pitchlens.sources import extracts, sinks
 from pitchlens.sources import tables as tb
 
 
@@ -241,3 +243,51 @@ def multi_pitcher_half_innings(spark: SparkSession, folder: str) -> DataFrame:
 
 def pa_pitch_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return audits.pa_pitch_sequences(tb.read_pitches(spark, folder), tb.read_pitch_codes(spark, folder))
+
+
+# -- outputs and refresh ----------------------------------------------------------
+
+def detail_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "detail-output")
+    sinks.write_detail(first_pitch.first_pitch_detail(*_report_tables(spark, folder)), root)
+    return sinks.read_detail(spark, root)
+
+
+def summary_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "summary-output")
+    sinks.write_summary(first_pitch.first_pitch_summary(*_report_tables(spark, folder)), root)
+    return sinks.read_summary(spark, root)
+
+
+def partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_archive(spark, tb.read_detail_archive(spark, folder), *_report_tables(spark, folder),
+                                   fresh_folder(spark, "outputs"))
+
+
+def season_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.season_refresh(spark, tb.read_detail_archive(spark, folder), *_report_tables(spark, folder),
+                                  fresh_folder(spark, "outputs"))
+
+
+def incremental_first_pitch_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.incremental_refresh(spark, *_report_tables(spark, folder), fresh_folder(spark, "outputs"))
+
+
+# -- fetched extracts ------------------------------------------------------------
+
+def tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.tolerant_ingest(tb.read_extracts(spark, folder))
+
+
+def extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable extracts are written aside with their bodies unchanged; returns the listing."""
+    root = fresh_folder(spark, "quarantine")
+    extracts.quarantine(tb.read_extracts(spark, folder)).write.parquet(root)
+    return spark.read.parquet(root).select("fetch_id", "pitcher", "attempt", "reason", "recovered")
+
+
+def extract_first_pitch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over the rows of the usable extracts, with detail and summary outputs per name."""
+    rows = extracts.tolerant_ingest(tb.read_extracts(spark, folder))
+    return refresh.season_run(spark, rows, tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder),
+                              fresh_folder(spark, "outputs"))

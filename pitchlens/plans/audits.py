@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlens import schema as S
+from pitchlens.functions.shipping import ship_by_value
 from pitchlens.functions.labels import clean_label, with_code_names
 from pitchlens.functions.shares import counts_with_pct
 from pitchlens.operators.joins import broadcast_if_small, validated_roster
@@ -512,3 +513,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY pitcher, game_pk, at_bat_number
       FROM named)
 GROUP BY pitcher, game_pk, at_bat_number
 """
+
+
+ship_by_value(__name__)
