@@ -15,6 +15,9 @@ from pitchlens.plans import audits, first_pitch, mixes, refresh, steps
 from pitchlens.session import fresh_folder
 from pitchlens.sources import extracts, sinks
 from pitchlens.sources import tables as tb
+from pitchlens.streaming import extracts as stream_extracts
+from pitchlens.streaming import summary as stream_summary
+from pitchlens.streaming import upsert
 
 
 def _report_tables(spark: SparkSession, folder: str):
@@ -291,3 +294,37 @@ def extract_first_pitch_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows = extracts.tolerant_ingest(tb.read_extracts(spark, folder))
     return refresh.season_run(spark, rows, tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder),
                               fresh_folder(spark, "outputs"))
+
+
+# -- clean table and streams --------------------------------------------------------
+
+def pitch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table = fresh_folder(spark, "clean-pitches")
+    upsert.merge_pitches(spark, table, tb.read_pitches(spark, folder))
+    return upsert.read_clean(spark, table)
+
+
+def streaming_pitch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table = fresh_folder(spark, "clean-pitches")
+    q = upsert.stream_pitch_upsert(spark, folder, table, fresh_folder(spark, "stream"),
+                                   file_glob="pitches.parquet")
+    q.awaitTermination()
+    return upsert.read_clean(spark, table)
+
+
+def streaming_first_pitch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-summary")
+    q = stream_summary.stream_first_pitch_summary(
+        spark, folder, tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder),
+        root, fresh_folder(spark, "stream"), file_glob="pitches.parquet",
+    )
+    q.awaitTermination()
+    return stream_summary.read_summary_state(spark, stream_summary.SummaryState(root))
+
+
+def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-extracts")
+    q = stream_extracts.stream_extract_ingest(spark, folder, root, fresh_folder(spark, "stream"),
+                                              file_glob="pitch_extracts.parquet")
+    q.awaitTermination()
+    return stream_extracts.read_ingested(spark, stream_extracts.IngestState(root))
