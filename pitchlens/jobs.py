@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlens.plans import audits, first_pitch, mixes, refresh, steps
+from pitchlens.plans import audits, estimates, first_pitch, learning, mixes, refresh, steps
 from pitchlens.session import fresh_folder
 from pitchlens.sources import extracts, sinks
 from pitchlens.sources import tables as tb
@@ -328,3 +328,29 @@ def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                               file_glob="pitch_extracts.parquet")
     q.awaitTermination()
     return stream_extracts.read_ingested(spark, stream_extracts.IngestState(root))
+
+
+# -- estimates and models ------------------------------------------------------------
+
+def approx_league_pitch_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_league_pitch_mix(tb.read_pitches(spark, folder), tb.read_pitch_codes(spark, folder))
+
+
+def approx_distinct_batters(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_batters(tb.read_pitches(spark, folder))
+
+
+def release_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.release_speed_quantiles(tb.read_pitches(spark, folder), tb.read_pitch_codes(spark, folder))
+
+
+def first_pitch_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.first_pitch_predictor(*_report_tables(spark, folder))
+
+
+def pitch_type_imputer(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.pitch_type_imputer(tb.read_pitches(spark, folder))
+
+
+def pitcher_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.pitcher_mix_clusters(*_report_tables(spark, folder))
