@@ -144,7 +144,7 @@ def sql_clean(expr: str) -> str:
     return f"nullif(trim({expr}, {SQL_WHITESPACE}), '')"
 
 
-def sql_first_pitches(scope: str) -> str:
+def sql_first_pitches(scope: str, label: str = "pitch_name") -> str:
     """Per PA of `scope` rows: its first labelled pitch row, pa_order and fresh flag."""
     return f"""
     ranked AS (
@@ -155,7 +155,7 @@ def sql_first_pitches(scope: str) -> str:
     ),
     first_numbers AS (
       SELECT pitcher, game_pk, at_bat_number, min(pitch_number) AS first_number
-      FROM {scope} WHERE pitch_name IS NOT NULL
+      FROM {scope} WHERE {label} IS NOT NULL
       GROUP BY pitcher, game_pk, at_bat_number
     ),
     first_candidates AS (
@@ -170,7 +170,7 @@ def sql_first_pitches(scope: str) -> str:
       JOIN first_numbers f
         ON r.pitcher = f.pitcher AND r.game_pk = f.game_pk
        AND r.at_bat_number = f.at_bat_number AND r.pitch_number = f.first_number
-      WHERE r.pitch_name IS NOT NULL
+      WHERE r.{label} IS NOT NULL
     ),
     firsts AS (
       SELECT *, zero_zero AS fresh, zero_zero AND pa_order = 1 AS fresh_leadoff
