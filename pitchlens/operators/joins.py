@@ -47,7 +47,7 @@ def validated_roster(roster: DataFrame) -> DataFrame:
 
 def restrict_to_roster(pitches: DataFrame, roster: DataFrame) -> DataFrame:
     """Keep the pitches of rostered pitchers (a semi-join on pitcher)."""
-    ids = broadcast_if_small(roster.select("pitcher").distinct())
+    ids = broadcast_if_small(roster.select("pitcher"))
     return pitches.join(ids, "pitcher", "left_semi")
 
 
