@@ -152,9 +152,8 @@ def imputer_accuracy(pitches: DataFrame, holdout: float = 0.2, seed: int = 11) -
 
 # -- pitcher clusters -----------------------------------------------------------------
 
-def pitcher_mix_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4,
-                         seed: int = 5) -> DataFrame:
-    """Cluster rostered pitchers by their first-pitch mix (share of each name over all detail rows).
+def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4, seed: int = 5):
+    """Fit k-means on each rostered pitcher's first-pitch mix; returns (model, mix vectors, names).
 
     k-means runs until no center moves (tolerance 0) within a generous
     iteration bound, i.e. until the groups stop changing.
@@ -166,9 +165,16 @@ def pitcher_mix_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
     names = [c for c in wide.columns if c not in ("pitcher", "name")]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0).fit(vectors)
+    return model, vectors, names
+
+
+def pitcher_mix_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4,
+                         seed: int = 5) -> DataFrame:
+    """Cluster rostered pitchers by their first-pitch mix (share of each name over all detail rows)."""
+    model, vectors, names = fit_pitcher_clusters(pitches, roster, codes, k, seed)
     out = model.transform(vectors)
     top = F.array_max(F.arrays_zip(F.array(*[F.col(f"`{n}`") for n in names]), F.array(*[F.lit(n) for n in names])))
     return out.select(
         "pitcher", "name", F.col("prediction").cast("int").alias("cluster"),
-        top["1"].alias("top_pitch_name"), top["0"].alias("top_share"),
+        top["0"].alias("top_share"), top["1"].alias("top_pitch_name"),
     )
