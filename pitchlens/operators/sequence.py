@@ -1,12 +1,13 @@
 """Sequence-position operators over nested pitch logs.
 
 The hierarchy is pitcher -> game -> half-inning -> plate appearance (PA) ->
-pitch. Every window here is partitioned by (pitcher, game_pk) or a finer
-key, so a single hash repartition on (pitcher, game_pk) serves all of them
-and the PA aggregate: one shuffle from the scan to the classified PAs. A
-(pitcher, game) group is one outing, at most a few hundred pitches, so the
-partitions are small and even even when one pitcher throws a large share of
-all pitches.
+pitch. Pitches are first reduced to one row per PA by a partial (map-side)
+aggregate, which also collapses repeated deliveries before anything is
+shuffled, so even a game delivered many times costs one row per PA per
+task. The PA rows are then hash-partitioned once by (pitcher, game_pk), and
+every window (PA order, first pitch, leadoff slots, starts) runs in that
+partitioning. A (pitcher, game) group is one outing, so partitions stay
+small and even when one pitcher throws a large share of all pitches.
 
 The pitcher is part of every key: pitchers share games and half-innings,
 and a PA's order means the n-th batter *this* pitcher faced.
@@ -78,8 +79,7 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
 
     `carry` names extra pitch columns copied from the first pitch's row;
     `per_pa` names columns constant over a PA (such as batter), kept as
-    their greatest value over all of the PA's rows. The input should
-    already be partitioned with `by_game`.
+    their greatest value over all of the PA's rows.
     """
     label = label or label_column(pitches)
     cols = set(pitches.columns)
@@ -96,10 +96,10 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
     )
     first = F.max(F.when(F.col(label).isNotNull(), ranked))
 
-    pa = pitches.groupBy("pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number").agg(
+    pa = by_game(pitches.groupBy("pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number").agg(
         first.alias("first"), F.max("game_date").alias("game_date"),
         *[F.max(c).alias(c) for c in per_pa],
-    )
+    ))
 
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
     same_pa = Window.partitionBy("pitcher", "game_pk", "at_bat_number")
@@ -157,10 +157,11 @@ def started_flag(pitches: DataFrame) -> DataFrame:
 def started_games(pitches: DataFrame) -> DataFrame:
     """Every pitch of the (pitcher, game) pairs with an inning-1 row for that pitcher.
 
-    Written as a window over the game rather than a semi-join against the
-    distinct starts, so the fact table is scanned once.
+    A semi-join against the distinct starts (one pre-aggregated row per
+    start) rather than a window over each game: adaptive execution can
+    split a skewed game across tasks in a join, never in a window.
     """
-    return started_flag(by_game(pitches)).where("started").drop("started")
+    return pitches.join(distinct_starts(pitches).select(*S.GAME_KEY), S.GAME_KEY, "left_semi")
 
 
 def distinct_starts(pitches: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def pa_orders(pitches: DataFrame) -> DataFrame:
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
     keys = ["pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number"]
     return (
-        by_game(pitches.select(*keys)).distinct()
+        pitches.select(*keys).distinct()
         .withColumn("pa_order", F.dense_rank().over(half))
     )
 
@@ -189,7 +190,7 @@ def first_pitch_flags(pitches: DataFrame, label: str | None = None) -> DataFrame
     with a non-null label. The flag is never null.
     """
     label = label or label_column(pitches)
-    per_key = by_game(pitches).groupBy(*S.PITCH_KEY).agg(
+    per_key = pitches.groupBy(*S.PITCH_KEY).agg(
         F.max(F.col(label).isNotNull()).alias("labelled")
     )
     pa = Window.partitionBy(*S.PA_KEY)
@@ -212,7 +213,7 @@ def first_per_group(pitches: DataFrame, label: str | None = None,
     pa = Window.partitionBy(*S.PA_KEY).orderBy("pitch_number")
     cols = [c for c in columns if c in pitches.columns]
     return (
-        by_game(pitches.where(F.col(label).isNotNull()))
+        pitches.where(F.col(label).isNotNull())
         .withColumn("__rn", F.row_number().over(pa))
         .where(F.col("__rn") == 1)
         .select(*S.PA_KEY, *cols)

@@ -22,7 +22,7 @@ from pitchlens.functions.shipping import ship_by_value
 from pitchlens.functions.labels import clean_label, with_code_names
 from pitchlens.functions.shares import counts_with_pct
 from pitchlens.operators.joins import broadcast_if_small, validated_roster
-from pitchlens.operators.sequence import by_game, label_column, plate_appearances
+from pitchlens.operators.sequence import label_column, plate_appearances
 from pitchlens.plans.first_pitch import (
     DETAIL_PROJECTION_SQL, FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, detail_projection, detail_rows,
     first_pitch_detail, first_pitch_summary, scoped_pitches, sql_clean, sql_first_pitches, sql_mix, sql_scope,
@@ -268,7 +268,7 @@ def at_bat_gaps(pitches: DataFrame) -> DataFrame:
 
 def pitch_number_gaps(pitches: DataFrame) -> DataFrame:
     """PAs whose distinct pitch numbers are not exactly 1..max."""
-    nums = by_game(pitches.select(*S.PITCH_KEY)).distinct()
+    nums = pitches.select(*S.PITCH_KEY).distinct()
     out = nums.groupBy(*S.PA_KEY).agg(
         F.min("pitch_number").alias("min_pitch"),
         F.max("pitch_number").alias("max_pitch"),
@@ -305,7 +305,7 @@ def multi_pitcher_half_innings(pitches: DataFrame) -> DataFrame:
 def pa_pitch_sequences(pitches: DataFrame, codes: DataFrame) -> DataFrame:
     """Every PA's pitches in order as resolved names, with the position of the first labelled one."""
     newest = F.col("ingested_at") if "ingested_at" in pitches.columns else F.lit(None).cast("timestamp_ntz")
-    per_pitch = by_game(pitches).groupBy(*S.PITCH_KEY).agg(
+    per_pitch = pitches.groupBy(*S.PITCH_KEY).agg(
         F.max(F.struct(newest.alias("t"), F.col("pitch_type"), F.col("pitch_name"))).alias("pick"),
         F.max(F.col("pitch_name").isNotNull()).alias("labelled"),
     )

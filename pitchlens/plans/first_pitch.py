@@ -7,10 +7,10 @@ leadoff batters of innings 2 and 3 into situation buckets. The detail has
 one row per bucketed pitch; the summary counts pitch names per bucket with
 their rounded share.
 
-Plan shape: scan (filters pushed) -> broadcast roster semi-join -> one
-shuffle by (pitcher, game_pk) -> PA aggregate and windows in that partition
--> bucketed rows -> broadcast code and roster lookups. The summary adds two
-small shuffles of aggregated rows.
+Plan shape: scan (filters pushed) -> broadcast roster semi-join -> partial
+PA aggregate -> shuffle of PA rows -> final PA aggregate -> one shuffle of
+PA rows by (pitcher, game_pk) for all windows -> bucketed rows -> broadcast
+code and roster lookups. The summary adds two small shuffles of counts.
 """
 
 from __future__ import annotations
@@ -24,17 +24,18 @@ from pitchlens import schema as S
 from pitchlens.functions.labels import WHITESPACE, clean_label, lookup_name, with_code_names
 from pitchlens.functions.shares import counts_with_pct
 from pitchlens.operators.joins import attach_roster_names, restrict_to_roster, validated_roster
-from pitchlens.operators.sequence import by_game, label_column, plate_appearances, require_keys
+from pitchlens.operators.sequence import label_column, plate_appearances, require_keys
 from pitchlens.sources.tables import in_date_range, regular_season
 
 
 def scoped_pitches(pitches: DataFrame, roster: DataFrame | None = None,
                    start: dt.date | None = S.DEFAULT_START, end: dt.date | None = S.DEFAULT_END,
                    game_type: str | None = S.REGULAR_SEASON) -> DataFrame:
-    """Pitches in the report's scope, partitioned by (pitcher, game_pk).
+    """Pitches in the report's scope.
 
-    Game type and date range are plain filters on the scan; the roster (if
-    given) is a semi-join. Null sequence keys fail the job with a message.
+    Game type and date range are plain filters pushed into the scan; the
+    roster (if given) is a semi-join. Null sequence keys fail the job with
+    a message.
     """
     p = pitches
     if game_type is not None:
@@ -42,7 +43,7 @@ def scoped_pitches(pitches: DataFrame, roster: DataFrame | None = None,
     p = p.where(in_date_range(start, end))
     if roster is not None:
         p = restrict_to_roster(p, roster)
-    return by_game(require_keys(p))
+    return require_keys(p)
 
 
 def resolved_first_name(label: str) -> F.Column:

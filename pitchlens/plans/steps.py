@@ -64,10 +64,10 @@ def pitch_key_flags(pitches: DataFrame) -> DataFrame:
     """
     label = seq.label_column(pitches)
     keys = ["pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number", "pitch_number"]
-    k = seq.by_game(seq.require_keys(pitches)).groupBy(*keys).agg(
+    k = seq.by_game(seq.require_keys(pitches).groupBy(*keys).agg(
         F.max(F.col(label).isNotNull()).alias("labelled"),
         F.max(seq.is_fresh_count()).alias("any_zero_zero"),
-    )
+    ))
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
     pa = Window.partitionBy(*S.PA_KEY)
     least = F.min(F.when(F.col("labelled"), F.col("pitch_number"))).over(pa)
@@ -108,7 +108,7 @@ def pa_order(pitches: DataFrame) -> DataFrame:
 
 def situation_buckets(pitches: DataFrame) -> DataFrame:
     """Every PA with a first labelled pitch and its situation label (or null), whole feed."""
-    pa = seq.plate_appearances(seq.by_game(seq.require_keys(pitches)))
+    pa = seq.plate_appearances(seq.require_keys(pitches))
     return pa.where(F.col("first").isNotNull()).select(
         *S.PA_KEY, "inning", "pa_order", "bucket"
     )
@@ -128,7 +128,7 @@ def first_per_group(pitches: DataFrame) -> DataFrame:
     cols = [c for c in ("pitch_number", "balls", "strikes", "pitch_type", "pitch_name", "ingested_at")
             if c in pitches.columns]
     return (
-        seq.by_game(pitches.where(F.col(label).isNotNull()))
+        pitches.where(F.col(label).isNotNull())
         .withColumn("__rn", F.row_number().over(pa))
         .where(F.col("__rn") == 1)
         .select(*S.PA_KEY, *cols)
