@@ -1,0 +1 @@
+"""pitchlens: Spark-native first-pitch analysis of ordered pitch logs."""

@@ -13,18 +13,18 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlens import schema as S
 from pitchlens.functions.shipping import ship_by_value
-from pitchlens.functions.labels import clean_label, with_code_names
+from pitchlens.functions.labels import clean_label, resolve_name, with_code_names
 from pitchlens.functions.shares import counts_with_pct
 from pitchlens.operators.joins import broadcast_if_small, validated_roster
 from pitchlens.operators.sequence import label_column, plate_appearances
 from pitchlens.plans.first_pitch import (
-    DETAIL_PROJECTION_SQL, FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, detail_projection, detail_rows,
+    FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, detail_projection,
     first_pitch_detail, first_pitch_summary, scoped_pitches, sql_clean, sql_first_pitches, sql_mix, sql_scope,
 )
 
@@ -310,7 +310,6 @@ def pa_pitch_sequences(pitches: DataFrame, codes: DataFrame) -> DataFrame:
         F.max(F.col("pitch_name").isNotNull()).alias("labelled"),
     )
     named = with_code_names(per_pitch.withColumn("__code", F.col("pick.pitch_type")), codes, code_col="__code")
-    from pitchlens.functions.labels import resolve_name
     element = F.struct(
         F.col("pitch_number"),
         resolve_name(F.col("pick.pitch_name"), F.col("pick.pitch_type"), F.col("dictionary_name")).alias("name"),

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens import schema as S
-from pitchlens.functions.labels import clean_label, lookup_name, resolve_name, with_code_names
-from pitchlens.functions.shares import counts_with_pct, unrounded_share
+from pitchlens.functions.labels import lookup_name, resolve_name, with_code_names
+from pitchlens.functions.shares import counts_with_pct
 from pitchlens.operators.joins import restrict_to_roster, validated_roster
 from pitchlens.operators.sequence import label_column, plate_appearances
 from pitchlens.plans.first_pitch import (
     FIRST_PITCH_DETAIL_SQL, DETAIL_PROJECTION_SQL, SQL_RESOLVED_NAME, detail_projection,
-    first_pitch_detail, scoped_pitches, sql_clean, sql_detail, sql_first_pitches, sql_mix, sql_scope,
+    first_pitch_detail, scoped_pitches, sql_detail, sql_first_pitches, sql_mix, sql_scope,
     with_first_name,
 )
 from pitchlens.sources.tables import in_date_range, regular_season

@@ -42,7 +42,9 @@ def build_session(master: str | None = None, app_name: str = "pitchlens",
 
     Adaptive execution re-plans at run time: it coalesces the many small
     post-aggregation partitions, splits skewed join partitions, and turns
-    joins with a small side into broadcasts.
+    joins with a small side into broadcasts. On a large cluster set
+    `shuffle_partitions` high (for example data size / 128 MB) and let
+    adaptive execution coalesce towards the advisory partition size.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -51,6 +53,7 @@ def build_session(master: str | None = None, app_name: str = "pitchlens",
         b.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )

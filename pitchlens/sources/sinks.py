@@ -31,7 +31,6 @@ CSV_OPTIONS = {
 }
 
 
-
 def detail_order() -> list[Column]:
     """Detail file order: game date, game id, then the latest PA first."""
     return [F.col("game_date"), F.col("game_pk"), F.col("at_bat_number").desc()]
