@@ -15,19 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a local one only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, choosing a local one only if none is named."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # Only a local session gets here; a cluster names shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchlens-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="pitchlens-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        # Spark Connect sessions have no SparkContext; the conf suffices.
-        pass
     return root.rstrip("/")
 
 
