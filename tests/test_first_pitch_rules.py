@@ -116,8 +116,11 @@ def test_half_even_rounding(spark, count, total, want):
 
 def test_rounding_matches_numpy_over_many_pairs(spark):
     import numpy as np
-    df = spark.range(1, 301).toDF("t").crossJoin(spark.range(1, 301).toDF("c")).where("c <= t")
+    ids = spark.range(300 * 300)
+    df = ids.select((F.col("id") % 300 + 1).alias("c"), (F.col("id") / 300 + 1).cast("long").alias("t"))
+    df = df.where("c <= t")
     got = df.select("c", "t", round_pct(unrounded_share(F.col("c"), F.col("t"))).alias("p")).toPandas()
+    assert len(got) == 300 * 301 // 2
     want = np.round(got.c / got.t * 100, 1)
     assert (got.p.values == want.values).all()
 

@@ -134,3 +134,58 @@ def test_fewer_fields_leave_nulls_and_windows_fall_back(spark):
     assert out[0]["pitch_name"] is None and out[0]["strikes"] == 0 and out[0]["des"] is None
     q = {r["fetch_id"]: (r["reason"], r["recovered"]) for r in ex.quarantine(extracts).collect()}
     assert q == {1: (ex.EXTRA_FIELDS, True), 3: (ex.NULL_BODY, False)}
+
+
+def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
+    """Parse the extracts with plain Python, then state the report over those rows in SQL."""
+    import pandas as pd
+
+    from pitchlens import jobs
+    from pitchlens.plans.first_pitch import FIRST_PITCH_SUMMARY_SQL
+
+    from conftest import assert_same_rows, duck
+
+    folder = f"{data_root}/sf0.1"
+    raw = tb.read_extracts(spark, folder).toPandas()
+    records = []
+    for _, g in raw.groupby(["pitcher", "start_date", "end_date"]):
+        for _, row in g.sort_values("attempt").iterrows():
+            status, header, recs = ex.parse_body(row.body if isinstance(row.body, str) else None)
+            if status in ex.FAILED:
+                continue
+            for rec in recs or []:
+                records.append({h: (rec[i] if i < len(rec) and rec[i] != "" else None) for i, h in enumerate(header)})
+            break
+    pdf = pd.DataFrame(records)
+    con = duck(folder)
+    con.register("parsed", pdf)
+    con.execute("""
+        CREATE OR REPLACE VIEW pitches AS SELECT
+          TRY_CAST(pitcher AS BIGINT) AS pitcher, TRY_CAST(game_pk AS BIGINT) AS game_pk,
+          TRY_CAST(game_date AS DATE) AS game_date, game_type, TRY_CAST(inning AS INTEGER) AS inning,
+          inning_topbot, TRY_CAST(at_bat_number AS INTEGER) AS at_bat_number,
+          TRY_CAST(pitch_number AS INTEGER) AS pitch_number, TRY_CAST(balls AS INTEGER) AS balls,
+          TRY_CAST(strikes AS INTEGER) AS strikes, pitch_type, pitch_name, CAST(NULL AS TIMESTAMP) AS ingested_at
+        FROM parsed
+    """)
+    n = assert_same_rows(jobs.extract_first_pitch_summary(spark, folder), con, FIRST_PITCH_SUMMARY_SQL)
+    assert n > 0
+
+
+def test_spelling_variants_match_plain_normalisation(spark, medium):
+    import unicodedata
+
+    from pitchlens import jobs
+
+    def norm(s):
+        d = unicodedata.normalize("NFKD", s)
+        return "".join(c for c in "".join(ch for ch in d if not unicodedata.combining(ch)).lower() if "a" <= c <= "z")
+
+    roster = {r["name"] for r in tb.read_roster(spark, medium).collect()}
+    archive = {r["name"] for r in tb.read_detail_archive(spark, medium).collect()}
+    groups = {}
+    for name in roster | archive:
+        groups.setdefault(norm(name), set()).add(name)
+    want = {k: (sorted(v), sum(1 for n in v if n in roster)) for k, v in groups.items() if len(v) >= 2}
+    got = {r["norm"]: (list(r["names"]), r["on_roster"]) for r in jobs.spelling_variants(spark, medium).collect()}
+    assert got == want
