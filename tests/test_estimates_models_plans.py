@@ -100,7 +100,9 @@ def test_report_plan_shape(spark, small):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     fact_scans = plan.count("pitches.parquet")
     assert fact_scans == 1
-    # The only exchanges of fact rows: the repartition by (pitcher, game_pk).
+    # Pitches are pre-aggregated per PA before any exchange (repeated deliveries
+    # collapse map-side); PA rows are then repartitioned once by (pitcher, game_pk).
+    assert "partial_max" in plan
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(game_type,R)" in plan and "GreaterThanOrEqual(game_date" in plan
