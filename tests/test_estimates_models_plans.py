@@ -11,7 +11,7 @@ from pitchlens import jobs
 from pitchlens.plans import estimates, learning
 from pitchlens.sources import tables as tb
 
-from conftest import duck
+from support import duck
 
 
 def test_distinct_batters_within_error(spark, data_root):

@@ -18,7 +18,7 @@ from pitchlens.functions.shares import round_pct, unrounded_share
 from pitchlens.plans.first_pitch import first_pitch_detail, first_pitch_summary
 from pitchlens import schema as S
 
-from conftest import pitches_frame
+from support import pitches_frame
 
 CASES = """\
 pitcher,game_pk,game_date,game_type,inning,inning_topbot,at_bat_number,pitch_number,balls,strikes,pitch_type,pitch_name,want_bucket,want_name,case

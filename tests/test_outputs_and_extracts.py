@@ -143,7 +143,7 @@ def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
     from pitchlens import jobs
     from pitchlens.plans.first_pitch import FIRST_PITCH_SUMMARY_SQL
 
-    from conftest import assert_same_rows, duck
+    from support import assert_same_rows, duck
 
     folder = f"{data_root}/sf0.1"
     raw = tb.read_extracts(spark, folder).toPandas()

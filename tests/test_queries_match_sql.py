@@ -12,7 +12,7 @@ from pitchlens import jobs
 from pitchlens.plans import audits, estimates, first_pitch, mixes, refresh, steps
 from pitchlens.streaming import upsert
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 CASES = {
     "first_pitch_detail": (jobs.first_pitch_detail, first_pitch.FIRST_PITCH_DETAIL_SQL),
