@@ -47,9 +47,21 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later jobs (both outputs of a run, retries after a
     lost executor) start from the written table instead of recomputing it.
     """
+    return spark.read.schema(df.schema).parquet(materialize_path(spark, df, purpose))
+
+
+def materialize_path(spark: SparkSession, df: DataFrame, purpose: str) -> str:
+    """Write `df` as Parquet to a new folder under the shared checkpoint folder; return the folder."""
     path = fresh_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job wrote with `materialize_path`, once nothing reads it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def write_per_name(df: DataFrame, root: str, columns: list[str], order: list[Column]) -> None:
