@@ -35,7 +35,8 @@ def predictor_features(pitches: DataFrame, roster: DataFrame, codes: DataFrame)
 
     prev_name is the pitch the pitcher threw first in the same bucket in
     their previous start and prior_starts the number of earlier starts with
-    that bucket; both look only at earlier games.
+    that bucket; both look only at earlier games. The model adds the
+    pitcher's first-pitch shares over earlier starts (`with_prior_shares`).
     """
     d = first_pitch_detail(pitches, roster, codes, carry=("stand",)).where(F.col("pitch_name").isNotNull())
     earlier = Window.partitionBy("pitcher", "bucket").orderBy("game_date", "game_pk")
@@ -48,6 +49,22 @@ def predictor_features(pitches: DataFrame, roster: DataFrame, codes: DataFrame)
     )
 
 
+def with_prior_shares(rows: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add, per detail row, the share of each pitch name among the pitcher's first pitches in
+    strictly earlier starts (0 before the first start). `names` is the trained label set."""
+    game_seq = F.dense_rank().over(Window.partitionBy("pitcher").orderBy("game_date", "game_pk"))
+    rows = rows.withColumn("__game_seq", game_seq)
+    earlier = Window.partitionBy("pitcher").orderBy("__game_seq").rangeBetween(Window.unboundedPreceding, -1)
+    total = F.count(F.lit(1)).over(earlier)
+    cols = []
+    for i, name in enumerate(names):
+        c = f"__prior_{i}"
+        share = F.sum((F.col("pitch_name") == F.lit(name)).cast("double")).over(earlier) / total
+        rows = rows.withColumn(c, F.coalesce(share, F.lit(0.0)))
+        cols.append(c)
+    return rows, cols
+
+
 def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFrame,
                           train_share: float = 0.8) -> DataFrame:
     """Train on the earliest `train_share` of games by date and predict the first pitch of the rest.
@@ -56,6 +73,9 @@ def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFram
     """
     rows = predictor_features(pitches, roster, codes)
     cut = rows.agg(F.percentile_approx(F.unix_date("game_date"), train_share)).first()[0]
+    names = StringIndexer(inputCol="pitch_name", outputCol="label").fit(
+        rows.where(F.unix_date("game_date") <= F.lit(cut))).labels
+    rows, prior_cols = with_prior_shares(rows, names)
     train = rows.where(F.unix_date("game_date") <= F.lit(cut))
     test = rows.where(F.unix_date("game_date") > F.lit(cut))
 
@@ -63,11 +83,11 @@ def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFram
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["month", "prior_starts"],
+    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["month", "prior_starts", *prior_cols],
                                   outputCol="features"))
     label = StringIndexer(inputCol="pitch_name", outputCol="label", handleInvalid="keep")
     stages.append(label)
-    stages.append(LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"))
+    stages.append(LogisticRegression(maxIter=200, regParam=0.1, elasticNetParam=0.0, family="multinomial"))
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[-2].labels
     scored = model.transform(test)

@@ -79,13 +79,18 @@ def test_clusters_are_a_fixed_point(spark, medium):
         assert nearest == assigned[row["pitcher"]]
 
 
-def test_predictor_scores_later_games_only(spark, medium):
-    out = jobs.first_pitch_predictor(spark, medium).toPandas()
-    detail = jobs.first_pitch_detail(spark, medium).toPandas()
-    assert len(out) > 0
-    cut = sorted(detail.game_date)[int(0.8 * (len(detail) - 1))]
-    assert (out.game_date >= cut).all()
-    assert out.predicted.notna().all()
+def test_predictor_scores_later_games_better_than_the_commonest_name(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    out = jobs.first_pitch_predictor(spark, folder).toPandas()
+    detail = jobs.first_pitch_detail(spark, folder).toPandas()
+    detail = detail[detail.pitch_name.notna()]
+    assert len(out) > 50 and out.predicted.notna().all()
+    first_test_day = out.game_date.min()
+    train = detail[detail.game_date < first_test_day]
+    assert len(train) > len(out)
+    commonest = train.pitch_name.value_counts().index[0]
+    baseline = (out.actual == commonest).mean()
+    assert out.correct.mean() > baseline + 0.05
 
 
 def _plan(df) -> str:
