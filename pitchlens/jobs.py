@@ -354,3 +354,7 @@ def pitch_type_imputer(spark: SparkSession, folder: str) -> DataFrame:
 
 def pitcher_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.pitcher_mix_clusters(*_report_tables(spark, folder))
+
+
+def first_pitch_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return mixes.first_pitch_strike_rate(*_report_tables(spark, folder))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitchlens import schema as S
 from pitchlens.functions.labels import lookup_name, resolve_name, with_code_names
-from pitchlens.functions.shares import counts_with_pct
+from pitchlens.functions.shares import counts_with_pct, round_pct, unrounded_share
 from pitchlens.operators.joins import restrict_to_roster, validated_roster
 from pitchlens.operators.sequence import label_column, plate_appearances
 from pitchlens.plans.first_pitch import (
@@ -370,3 +370,36 @@ FROM firsts f FULL JOIN overall o ON o.pitcher = f.pitcher AND o.pitch_name = f.
 WHERE coalesce(f.pitcher, o.pitcher) IN (SELECT pitcher FROM firsts)
   AND coalesce(f.pitcher, o.pitcher) IN (SELECT pitcher FROM overall)
 """
+
+
+# -- first-pitch strikes ------------------------------------------------------------
+
+# Pitch results that are not strikes: everything else (called or swinging
+# strikes, fouls, balls put in play) counts as a first-pitch strike.
+NON_STRIKE_RESULTS = ["ball", "blocked_ball", "automatic_ball", "intent_ball", "pitchout", "hit_by_pitch"]
+
+
+def first_pitch_strike_rate(pitches: DataFrame, roster: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per rostered pitcher and bucket: first pitches, how many were strikes, and the half-even share.
+
+    Uses the result (`description`) of the first pitch's row; a null result
+    is left out of both counts.
+    """
+    detail = first_pitch_detail(pitches, roster, codes, carry=("description",)).where(
+        F.col("description").isNotNull())
+    strike = (~F.col("description").isin(*NON_STRIKE_RESULTS)).cast("long")
+    out = detail.groupBy("pitcher", "name", "bucket").agg(
+        F.count(F.lit(1)).alias("pitches"), F.sum(strike).alias("strikes"))
+    return out.withColumn("strike_pct", round_pct(unrounded_share(F.col("strikes"), F.col("pitches"))))
+
+
+FIRST_PITCH_STRIKE_RATE_SQL = f"""
+SELECT pitcher, name, bucket, count(*) AS pitches,
+       CAST(sum(CASE WHEN description IN ({', '.join(repr(d) for d in NON_STRIKE_RESULTS)}) THEN 0 ELSE 1 END)
+            AS BIGINT) AS strikes,
+       round_even(sum(CASE WHEN description IN ({', '.join(repr(d) for d in NON_STRIKE_RESULTS)}) THEN 0 ELSE 1 END)
+                  / count(*) * 100 * 10, 0) / 10 AS strike_pct
+FROM ({sql_detail(extra=", b.description")})
+WHERE description IS NOT NULL
+GROUP BY pitcher, name, bucket
+"""

@@ -76,6 +76,7 @@ CASES = {
                                         refresh.INCREMENTAL_FIRST_PITCH_REFRESH_SQL),
     "pitch_upsert": (jobs.pitch_upsert, upsert.PITCH_UPSERT_SQL),
     "approx_league_pitch_mix": (jobs.approx_league_pitch_mix, estimates.APPROX_LEAGUE_PITCH_MIX_EXACT_SQL),
+    "first_pitch_strike_rate": (jobs.first_pitch_strike_rate, mixes.FIRST_PITCH_STRIKE_RATE_SQL),
 }
 
 
