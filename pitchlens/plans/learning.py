@@ -51,7 +51,8 @@ def predictor_features(pitches: DataFrame, roster: DataFrame, codes: DataFrame)
 
 def with_prior_shares(rows: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
     """Add, per detail row, the share of each pitch name among the pitcher's first pitches in
-    strictly earlier starts (0 before the first start). `names` is the trained label set."""
+    strictly earlier starts (0 before the first start), and `prior_top`, the most
+    frequent of them. `names` is the trained label set."""
     game_seq = F.dense_rank().over(Window.partitionBy("pitcher").orderBy("game_date", "game_pk"))
     rows = rows.withColumn("__game_seq", game_seq)
     earlier = Window.partitionBy("pitcher").orderBy("__game_seq").rangeBetween(Window.unboundedPreceding, -1)
@@ -62,6 +63,12 @@ def with_prior_shares(rows: DataFrame, names: list[str]) -> tuple[DataFrame, lis
         share = F.sum((F.col("pitch_name") == F.lit(name)).cast("double")).over(earlier) / total
         rows = rows.withColumn(c, F.coalesce(share, F.lit(0.0)))
         cols.append(c)
+    if names:
+        top = F.array_max(F.array(*[F.struct(F.col(c).alias("share"), F.lit(n).alias("name"))
+                                    for c, n in zip(cols, names)]))
+        rows = rows.withColumn("prior_top", F.when(top["share"] > 0, top["name"]).otherwise(F.lit(UNSEEN)))
+    else:
+        rows = rows.withColumn("prior_top", F.lit(UNSEEN))
     return rows, cols
 
 
@@ -79,7 +86,7 @@ def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFram
     train = rows.where(F.unix_date("game_date") <= F.lit(cut))
     test = rows.where(F.unix_date("game_date") > F.lit(cut))
 
-    cats = ["bucket", "stand", "prev_name", "pitcher_key"]
+    cats = ["bucket", "stand", "prev_name", "prior_top", "pitcher_key"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
