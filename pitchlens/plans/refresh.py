@@ -22,7 +22,9 @@ from pitchlens.plans.audits import summary_replay
 from pitchlens.plans.first_pitch import (
     FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, first_pitch_detail, sql_mix, summary_from_detail,
 )
-from pitchlens.sources.sinks import materialize, read_detail, read_summary, write_detail, write_summary
+from pitchlens.sources.sinks import (
+    materialize, materialize_path, read_detail, read_summary, remove_staging, write_detail, write_summary,
+)
 
 
 def detail_root(out_root: str) -> str:
@@ -36,12 +38,16 @@ def summary_root(out_root: str) -> str:
 def write_outputs(spark: SparkSession, detail: DataFrame, out_root: str) -> DataFrame:
     """Write detail and summary outputs of the names in `detail`; return the summary rows.
 
-    The detail is materialised once and both outputs are written from it.
+    The detail is materialised once and both outputs are written from it;
+    its staging copy is removed once both are committed. The returned
+    summary reads its own (small) materialised copy.
     """
-    staged = materialize(spark, detail, "detail")
+    staging = materialize_path(spark, detail, "detail")
+    staged = spark.read.schema(detail.schema).parquet(staging)
     write_detail(staged, detail_root(out_root))
     summary = materialize(spark, summary_from_detail(staged), "summary")
     write_summary(summary, summary_root(out_root))
+    remove_staging(spark, staging)
     return summary
 
 
