@@ -82,7 +82,9 @@ def season_refresh(spark: SparkSession, archive: DataFrame, pitches: DataFrame,
 
 def affected_roster(pitches: DataFrame, roster: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Roster entries whose pitcher received at least one row strictly after `cutoff`."""
-    touched = pitches.where(F.col("ingested_at") > F.lit(cutoff)).select("pitcher").distinct()
+    # A literal without time zone, like ingested_at, so the session zone never shifts the cutoff.
+    bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    touched = pitches.where(F.col("ingested_at") > bound).select("pitcher").distinct()
     return roster.join(broadcast_if_small(touched), "pitcher", "left_semi")
 
 

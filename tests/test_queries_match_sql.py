@@ -94,3 +94,14 @@ def test_query_matches_sql(spark, odd, odd_duck, name):
 def test_flagship_on_smallest_tables(spark, small):
     n = assert_same_rows(jobs.first_pitch_summary(spark, small), duck(small), first_pitch.FIRST_PITCH_SUMMARY_SQL)
     assert n > 0
+
+
+@pytest.mark.parametrize("name", ["incremental_first_pitch_refresh", "late_arrivals", "first_per_group",
+                                  "conflicting_pitch_versions", "orphan_outputs"])
+def test_time_columns_do_not_depend_on_the_session_zone(spark, odd, odd_duck, name):
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(job(spark, odd), odd_duck, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
