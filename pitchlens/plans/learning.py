@@ -188,9 +188,14 @@ def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
     d = first_pitch_detail(pitches, roster, codes).where(F.col("pitch_name").isNotNull())
     counts = d.groupBy("pitcher", "name", "pitch_name").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("pitcher")))
-    wide = shares.groupBy("pitcher", "name").pivot("pitch_name").agg(F.first("share")).fillna(0.0)
-    names = [c for c in wide.columns if c not in ("pitcher", "name")]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(wide)
+    # One feature per distinct pitch name (a few dozen at most). Columns are
+    # named by position: names can differ only in case ("Sinker", "SINKER").
+    names = sorted(r[0] for r in shares.select("pitch_name").distinct().collect())
+    wide = shares.groupBy("pitcher", "name").agg(*[
+        F.coalesce(F.sum(F.when(F.col("pitch_name") == F.lit(n), F.col("share"))), F.lit(0.0)).alias(f"__mix_{i}")
+        for i, n in enumerate(names)
+    ])
+    vectors = VectorAssembler(inputCols=[f"__mix_{i}" for i in range(len(names))], outputCol="features").transform(wide)
     model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0).fit(vectors)
     return model, vectors, names
 
@@ -200,7 +205,8 @@ def pitcher_mix_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
     """Cluster rostered pitchers by their first-pitch mix (share of each name over all detail rows)."""
     model, vectors, names = fit_pitcher_clusters(pitches, roster, codes, k, seed)
     out = model.transform(vectors)
-    top = F.array_max(F.arrays_zip(F.array(*[F.col(f"`{n}`") for n in names]), F.array(*[F.lit(n) for n in names])))
+    top = F.array_max(F.arrays_zip(F.array(*[F.col(f"__mix_{i}") for i in range(len(names))]),
+                                   F.array(*[F.lit(n) for n in names])))
     return out.select(
         "pitcher", "name", F.col("prediction").cast("int").alias("cluster"),
         top["0"].alias("top_share"), top["1"].alias("top_pitch_name"),

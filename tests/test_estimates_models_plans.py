@@ -66,10 +66,12 @@ def test_imputer_beats_guessing_the_commonest_code(spark, data_root):
     assert filled.where(F.col("imputed_type").isNull()).count() == 0
 
 
-def test_clusters_are_a_fixed_point(spark, medium):
-    out = jobs.pitcher_mix_clusters(spark, medium).toPandas()
+def test_clusters_are_a_fixed_point(spark, data_root):
+    # sf0.1 has pitch names that differ only in case ("Sinker", "SINKER").
+    folder = f"{data_root}/sf0.1"
+    out = jobs.pitcher_mix_clusters(spark, folder).toPandas()
     assert out.pitcher.is_unique and len(out) > 0
-    p, r, c = tb.read_pitches(spark, medium), tb.read_roster(spark, medium), tb.read_pitch_codes(spark, medium)
+    p, r, c = tb.read_pitches(spark, folder), tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder)
     model, vectors, _ = learning.fit_pitcher_clusters(p, r, c)
     centers = np.array(model.clusterCenters())
     assigned = {row["pitcher"]: row["cluster"] for row in out.to_dict("records")}
