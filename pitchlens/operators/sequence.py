@@ -54,7 +54,7 @@ def is_fresh_count(balls: Column | str = "balls", strikes: Column | str = "strik
 
 
 def by_game(df: DataFrame) -> DataFrame:
-    """Hash-partition pitches by (pitcher, game_pk), the key every later window shares."""
+    """Hash-partition rows by (pitcher, game_pk), the key every later window shares."""
     return df.repartition(*S.GAME_KEY)
 
 
@@ -148,12 +148,6 @@ def situation_bucket(fresh: str = "fresh", inning: str = "inning", pa_order: str
     )
 
 
-def started_flag(pitches: DataFrame) -> DataFrame:
-    """Add `started`: the pitcher has at least one row in inning 1 of the game."""
-    game = Window.partitionBy(*S.GAME_KEY)
-    return pitches.withColumn("started", F.max(F.col("inning") == 1).over(game))
-
-
 def started_games(pitches: DataFrame) -> DataFrame:
     """Every pitch of the (pitcher, game) pairs with an inning-1 row for that pitcher.
 
@@ -199,22 +193,3 @@ def first_pitch_flags(pitches: DataFrame, label: str | None = None) -> DataFrame
         *S.PITCH_KEY,
         F.coalesce(F.col("labelled") & (F.col("pitch_number") == least), F.lit(False)).alias("first_pitch"),
     )
-
-
-def first_per_group(pitches: DataFrame, label: str | None = None,
-                    columns: tuple[str, ...] = ("pitch_number", "balls", "strikes", "pitch_type",
-                                                "pitch_name", "ingested_at")) -> DataFrame:
-    """The row of each PA's first labelled pitch, values as stored.
-
-    A top-1-per-group: row_number over the PA by pitch_number, filtered to
-    1, which Spark plans as a per-partition group limit before the window.
-    """
-    label = label or label_column(pitches)
-    pa = Window.partitionBy(*S.PA_KEY).orderBy("pitch_number")
-    cols = [c for c in columns if c in pitches.columns]
-    return (
-        pitches.where(F.col(label).isNotNull())
-        .withColumn("__rn", F.row_number().over(pa))
-        .where(F.col("__rn") == 1)
-        .select(*S.PA_KEY, *cols)
-    )
