@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitchlens import schema as S
@@ -51,6 +50,12 @@ def test_streaming_summary_equals_batch_after_restart(spark, medium):
     cols = ["pitcher", "name", "bucket", "pitch_name", "count", "pct"]
     assert len(got) > 0
     assert _sorted(got, cols) == _sorted(want, cols)
+    # Each batch emits the new summary rows of the pitchers it touched; the
+    # latest emission of every pitcher is that pitcher's final summary.
+    updates = spark.read.parquet(ss.SummaryState(state_root).updates).toPandas()
+    assert updates.batch.nunique() == len(files)
+    last = updates[updates.batch == updates.groupby("pitcher").batch.transform("max")]
+    assert _sorted(last, cols) == _sorted(got, cols)
 
 
 def test_upsert_in_any_batches_equals_one_merge(spark, medium):
