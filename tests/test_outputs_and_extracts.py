@@ -8,7 +8,6 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
