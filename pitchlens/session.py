@@ -2,8 +2,8 @@
 
 Jobs that write outputs or cut lineage use the folder named by the
 session's ``spark.checkpoint.dir``, which on a cluster is shared storage
-every executor can reach. Only when it is unset (a local session, as in
-tests) is a local folder chosen and set.
+every executor can reach. Only a local session may leave it unset; a local
+folder is then chosen and set.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, choosing a local one only if none is named."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # Only a local session gets here; a cluster names shared storage.
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"spark.checkpoint.dir must name shared storage when the master is {master}")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchlens-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -29,6 +31,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def materialised(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of df, written once to the shared folder and read back.
+
+    Later uses read the files instead of computing df again, and a lost
+    executor costs no more than rereading them.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def build_session(master: str | None = None, app_name: str = "pitchlens",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
