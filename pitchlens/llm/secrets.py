@@ -1,0 +1,101 @@
+"""Credentials in texts: known forms, and strings of high entropy.
+
+Known forms are assignments to names such as `password`, cloud access keys and
+long hexadecimal strings. Beside them, every long run of key characters is a
+candidate. A window slides over it, the counts of its characters are updated
+by the one that enters and the one that leaves, and the run is reported when
+its most varied window reaches the entropy that random strings of its
+character class have. Allow-listed runs (identifiers, placeholders, alphabets)
+and runs within a known form are not reported again.
+
+All of it is Spark expressions. Null texts are scanned as empty ones.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+from pitchlens.llm.spans import joined, matches, of_kind, overlaps_any
+
+KINDS = ["assign", "access", "hex", "entropy"]
+
+ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ACCESS_KEY = r"AKIA[A-Z0-9]+"
+HEX_STRING = r"[0-9a-f]+"
+
+#: Runs of at least 20 key characters with a letter and a digit; words of prose have no digits.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+
+WINDOW = 20
+
+#: Character classes, narrowest first, with the bits a character that a window of a random string nearly always reaches.
+CLASSES = [("^[0-9a-fA-F]+$", 2.9), ("^[a-z0-9]+$", 3.5), ("^[A-Z0-9]+$", 3.5), ("^[A-Za-z0-9+/_=-]+$", 3.6)]
+
+#: Runs that look random and are no secrets: UUIDs, placeholders, and runs of the alphabet or the digits.
+ALLOWED = [r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|dummy|changeme|x{6}", r"(?i)abcdefgh|01234567|12345678"]
+
+
+def window_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The highest Shannon entropy, in bits a character, of any window of an ASCII string.
+
+    The entropy of a window of w characters is log2(w) - sum(n * log2(n)) / w
+    over its counts n. Only the terms of the entering and the leaving
+    character change from one window to the next.
+    """
+    term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    codes = F.filter(codes, lambda c: c > 0)
+    steps = F.transform(codes, lambda c, i: F.struct(
+        c.alias("enters"), F.when(i >= window, F.ascii(F.substring(value, i - window + 1, F.lit(1)))).otherwise(0).alias("leaves"), i.alias("at")))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+
+    def step(s: Column, x: Column) -> Column:
+        out = F.element_at(s["counts"], x["leaves"] + 1)
+        left = F.when(x["leaves"] > 0, term(out - 1) - term(out)).otherwise(0.0)
+        before = F.element_at(s["counts"], x["enters"] + 1) - (x["leaves"] == x["enters"]).cast("int")
+        total = s["sum"] + left + term(before + 1) - term(before)
+        counts = F.transform(s["counts"], lambda n, code: n + (code == x["enters"]).cast("int") - ((code == x["leaves"]) & (code > 0)).cast("int"))
+        return F.struct(counts.alias("counts"), total.alias("sum"),
+                        F.when(x["at"] >= window - 1, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+
+    return F.aggregate(steps, start, step, lambda s: F.log2(F.lit(window)) - s["least"] / window)
+
+
+def is_random(value: Column) -> Column:
+    """Whether a candidate reaches its class's entropy and is not allow-listed."""
+    needed = F.lit(None)
+    for pattern, bits in reversed(CLASSES):
+        needed = F.when(value.rlike(pattern), bits).otherwise(needed)
+    allowed = F.lit(False)
+    for pattern in ALLOWED:
+        allowed = allowed | value.rlike(pattern)
+    return ~allowed & (window_entropy(value) >= needed)
+
+
+def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds `known` (spans of the known forms) and `secrets` (those and high-entropy runs).
+
+    Both are arrays of (start, kind, end) in text order; `kind` counts in KINDS.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    found = docs.select(
+        "*",
+        F.filter(matches(body, ASSIGNMENT), lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 2)) >= 6).alias("_assign"),
+        F.filter(matches(body, ACCESS_KEY), lambda s: F.length(s["value"]) >= 20).alias("_access"),
+        # Shorter runs fail anyway; a run is only tried from its beginning.
+        matches(body, HEX_STRING.replace("[", "(?<![0-9a-f])[", 1).replace("+", "{24,}+")).alias("_hex"),
+        matches(body, CANDIDATE).alias("_candidates"),
+    )
+    known = F.concat(of_kind(F.col("_assign"), 0), of_kind(F.col("_access"), 1), of_kind(F.col("_hex"), 2))
+    found = found.withColumn("known", F.array_sort(known))
+    random = F.filter("_candidates", lambda s: ~overlaps_any(s, F.col("known")) & is_random(s["value"]))
+    return found.withColumn("secrets", F.array_sort(F.concat("known", of_kind(random, 3)))).drop("_assign", "_access", "_hex", "_candidates")
+
+
+def secret_report(docs: DataFrame) -> DataFrame:
+    """One row per document: how many secrets of each known form it holds, and where all of them are."""
+    found = secret_spans(docs.select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(joined(F.col("known"), KINDS), 256).alias("base_sha256"), joined(F.col("secrets"), KINDS).alias("spans"))
