@@ -19,7 +19,7 @@ makes others lose any.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, functions as F
 WINDOW, BLOCK = 50, 25
 
 #: Words hashed together in a task, and characters of text whose runs meet in one bucket.
-WORDS_AT_ONCE, BUCKET_CHARS = 1_000_000, 8_000_000
+WORDS_AT_ONCE, BUCKET_CHARS = 500_000, 8_000_000
 
 _KEY_BITS = 39
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
@@ -109,13 +109,36 @@ def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(a, b - a)
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> pa.Table:
-    """(doc_id, found) with each document's values packed."""
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else np.empty(0, np.int64)
-    packed = [values[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(docs)])]
-    return pa.table({"doc_id": pa.array(docs[cuts], pa.int64()), "found": pa.array(packed, pa.binary())})
+def _cuts(x: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of equal values begin and end."""
+    begin = np.flatnonzero(np.concatenate([np.ones(min(len(x), 1), bool), x[1:] != x[:-1]])).tolist()
+    return list(zip(begin, [*begin[1:], len(x)]))
+
+
+def _by_group(docs: np.ndarray, values: np.ndarray, groups: int) -> pa.Table:
+    """Documents and their values packed by groups of documents, so that a bucket gives few rows."""
+    group = docs % groups
+    order = np.lexsort((docs, group))
+    docs, values, group = docs[order], values[order], group[order]
+    cuts = _cuts(group)
+    return pa.table({"group": pa.array([int(group[a]) for a, _ in cuts], pa.int64()),
+                     "docs": pa.array([_planes(docs[a:b]) for a, b in cuts], pa.binary()),
+                     "values": pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())})
+
+
+def _by_document(kind: type) -> Callable[[pa.Table], pa.Table]:
+    """A group's documents, each with all its values."""
+
+    def unpack(table: pa.Table) -> pa.Table:
+        docs = np.concatenate([_from_planes(d, np.int64) for d in table["docs"].to_pylist()])
+        values = np.frombuffer(b"".join(table["values"].to_pylist()), kind)
+        order = np.argsort(docs, kind="stable")
+        docs, values = docs[order], values[order]
+        cuts = _cuts(docs)
+        return pa.table({"doc_id": pa.array([int(docs[a]) for a, _ in cuts], pa.int64()),
+                         "found": pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())})
+
+    return unpack
 
 
 def _entries(table: pa.Table, key_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +166,7 @@ def _codes(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (h >> np.uint64(_KEY_BITS)) % np.uint64(buckets) << np.uint64(_KEY_BITS) | h & np.uint64((1 << _KEY_BITS) - 1)
 
 
-def _probe(buckets: int):
+def _probe(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks and runs of each text, by bucket. A key is followed by a bit that marks reference blocks."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,20 +195,24 @@ def _probe(buckets: int):
     return probe
 
 
-def _hits(key: tuple, table: pa.Table) -> pa.Table:
+def _hits(groups: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """For each document of a bucket, the codes of runs that equal a block of another document."""
-    done, keys, docs, _ = _entries(table, 5)
-    keys = _wide(keys)
-    code = np.uint64(key[0].as_py()) << np.uint64(_KEY_BITS) | keys >> np.uint64(1)
-    hit = done.copy()
-    own = np.flatnonzero(~done)
-    if len(own):
-        order = own[np.argsort(code[own], kind="stable")]
-        begin = np.flatnonzero(np.diff(code[order], prepend=~code[order[0]]))
-        shared = (np.bitwise_or.reduceat(keys[order] & np.uint64(1), begin) > 0) & (
-            np.minimum.reduceat(docs[order], begin) != np.maximum.reduceat(docs[order], begin))
-        hit[order] = np.repeat(shared, np.diff(begin, append=len(order)))
-    return _by_document(docs[hit], code[hit])
+
+    def hits(key: tuple, table: pa.Table) -> pa.Table:
+        done, keys, docs, _ = _entries(table, 5)
+        keys = _wide(keys)
+        code = np.uint64(key[0].as_py()) << np.uint64(_KEY_BITS) | keys >> np.uint64(1)
+        hit = done.copy()
+        own = np.flatnonzero(~done)
+        if len(own):
+            order = own[np.argsort(code[own], kind="stable")]
+            begin = np.flatnonzero(np.diff(code[order], prepend=~code[order[0]]))
+            shared = (np.bitwise_or.reduceat(keys[order] & np.uint64(1), begin) > 0) & (
+                np.minimum.reduceat(docs[order], begin) != np.maximum.reduceat(docs[order], begin))
+            hit[order] = np.repeat(shared, np.diff(begin, append=len(order)))
+        return _by_group(docs[hit], code[hit], groups)
+
+    return hits
 
 
 def _later(docs: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -200,7 +227,7 @@ def _later(docs: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
     return later
 
 
-def _extend(buckets: int):
+def _extend(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The windows around the hits of each text, by bucket."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +237,7 @@ def _extend(buckets: int):
                 continue
             texts = Texts(rows["doc_id"].to_pylist(), rows["text"].to_pylist())
             at, code = _codes(texts, buckets)
-            found = np.frombuffer(b"".join(h for own in rows["found"].to_pylist() for h in own), np.uint64)
+            found = np.frombuffer(b"".join(rows["found"].to_pylist()), np.uint64)
             hits = at[np.isin(code, found)]
             around = np.zeros(len(texts.values) + 1, np.int64)
             np.add.at(around, np.maximum(hits - (WINDOW - BLOCK), hits - texts.place(hits)), 1)
@@ -230,13 +257,17 @@ def _extend(buckets: int):
     return extend
 
 
-def _repeats(table: pa.Table) -> pa.Table:
+def _repeats(groups: int) -> Callable[[pa.Table], pa.Table]:
     """For each document of a bucket, where windows begin that a smaller document has too."""
-    done, keys, docs, places = _entries(table, 12)
-    repeated = done.copy()
-    own = ~done
-    repeated[own] = _later(docs[own], _wide(keys[own, :8]), _wide(keys[own, 8:]))
-    return _by_document(docs[repeated], places[repeated])
+
+    def repeats(table: pa.Table) -> pa.Table:
+        done, keys, docs, places = _entries(table, 12)
+        repeated = done.copy()
+        own = ~done
+        repeated[own] = _later(docs[own], _wide(keys[own, :8]), _wide(keys[own, 8:]))
+        return _by_group(docs[repeated], places[repeated], groups)
+
+    return repeats
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +279,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(words))
             if found:
                 cover = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(np.frombuffer(b"".join(found), np.int32))
+                starts = np.unique(np.frombuffer(found, np.int32))
                 cover[starts] += 1
                 cover[starts + WINDOW] -= 1
                 words = [words[k] for k in np.flatnonzero(np.cumsum(cover[:-1]) == 0).tolist()]
@@ -269,10 +300,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # Texts move once: both joins below read the same exchange.
     placed = named.repartition("doc_id")
 
-    per_document = lambda found: found.groupBy("doc_id").agg(F.collect_list("found").alias("found")).hint("shuffle_hash")
-    hits = named.mapInArrow(_probe(buckets), _PACKED).groupBy("bucket").applyInArrow(_hits, "doc_id long, found binary")
-    windows = placed.join(per_document(hits), "doc_id", "left").mapInArrow(_extend(buckets), _PACKED)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats, "doc_id long, found binary")
+    groups = max(2 * spark.sparkContext.defaultParallelism, buckets // 16)
+    packed = "group long, docs binary, values binary"
+    per_document = lambda found, kind: found.groupBy("group").applyInArrow(_by_document(kind), "doc_id long, found binary").hint("shuffle_hash")
+    hits = named.mapInArrow(_probe(buckets), _PACKED).groupBy("bucket").applyInArrow(_hits(groups), packed)
+    windows = placed.join(per_document(hits, np.uint64), "doc_id", "left").mapInArrow(_extend(buckets), _PACKED)
+    repeats = windows.groupBy("bucket").applyInArrow(_repeats(groups), packed)
     out = "doc_id long, n_words long, n_removed long, kept string"
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("found", F.lit(None).cast("array<binary>"))
-    return placed.join(per_document(repeats), "doc_id", "left").mapInArrow(_remove, out).unionByName(unnamed.mapInArrow(_remove, out))
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("found", F.lit(None).cast("binary"))
+    return placed.join(per_document(repeats, np.int32), "doc_id", "left").mapInArrow(_remove, out).unionByName(unnamed.mapInArrow(_remove, out))
