@@ -30,7 +30,10 @@ from pyspark.sql import Column, functions as F
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a Python worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 500_000
+
+#: New pieces that share an index, and texts that are split together; both bound a task's memory.
+PIECES_AT_ONCE, TEXTS_AT_ONCE = 50_000, 500
 
 #: The pieces into which the supported tokenizer files split lower-case text.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -63,12 +66,7 @@ class PairMerger:
         if splits != [PIECE] or model["end_of_word_suffix"] is None:
             raise ValueError("the tokenizer file must split text by PIECE and mark word ends")
         vocab, end = model["vocab"], model["end_of_word_suffix"]
-        self.tokens = [""] * (max([*vocab.values(), *(t["id"] for t in spec["added_tokens"])]) + 1)
-        for token, i in vocab.items():
-            self.tokens[i] = token
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        for token, i in self.special.items():
-            self.tokens[i] = token
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         letters = _byte_letters()
         self.inner = [vocab[letters[b]] for b in range(256)]
@@ -76,7 +74,7 @@ class PairMerger:
         self.byte_of = {letter: b for b, letter in letters.items()}
 
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.width = len(self.tokens)
+        self.width = max(vocab.values()) + 1
         self.pairs = [(vocab[a], vocab[b]) for a, b in merges]
         self.merged = [vocab[a + b] for a, b in merges]
         self.rank = {a * self.width + b: r for r, (a, b) in enumerate(self.pairs)}
@@ -157,9 +155,8 @@ class PairMerger:
                     break
         return np.array(symbols, np.int64)
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         """Encode pieces together and remember their ids."""
-        pieces = list(pieces)
         inner, last = self.inner, self.last
         symbols: list[int] = []
         for piece in pieces:
@@ -183,9 +180,9 @@ class PairMerger:
             parts = self.at_special.split(text or "")  # every other part is a special token
             parts[::2] = map(self.pieces_of, parts[::2])
             split.append(parts)
-        new = {p for parts in split for own in parts[::2] for p in own if p not in known}
-        if new:
-            self.learn(new)
+        new = list({p for parts in split for own in parts[::2] for p in own if p not in known})
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            self.learn(new[at:at + PIECES_AT_ONCE])
         packed = []
         for parts in split:
             parts[::2] = [b"".join(map(known.__getitem__, own)) for own in parts[::2]]
@@ -193,8 +190,15 @@ class PairMerger:
             packed.append(b"".join(parts))
         return packed
 
-    def decode(self, packed: bytes) -> str:
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+def token_names(tokenizer_json: str) -> list[str]:
+    """The tokens of a tokenizer file by their ids."""
+    spec = json.loads(tokenizer_json)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        names[i] = token
+    return names
 
 
 _MERGERS: dict[str, PairMerger] = {}
@@ -208,8 +212,7 @@ def merger(tokenizer_json: str) -> PairMerger:
     return _MERGERS[key]
 
 
-#: Texts encoded together, so that the index of a step stays small beside long texts.
-TEXTS_AT_ONCE = 1000
+_NAMES: dict[str, list[str]] = {}
 
 
 def encoder(tokenizer_json: str) -> Callable[[Column], Column]:
@@ -229,8 +232,13 @@ def encoder(tokenizer_json: str) -> Callable[[Column], Column]:
 def decoder(tokenizer_json: str) -> Callable[[Column], Column]:
     """A column function from packed token ids to their tokens, joined by spaces; null stays null."""
 
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+
     def decode(packed: pa.Array) -> pa.Array:
-        own = merger(tokenizer_json)
-        return pa.array((None if p is None else own.decode(p) for p in packed.to_pylist()), pa.string())
+        if key not in _NAMES:
+            _NAMES[key] = token_names(tokenizer_json)
+        name = _NAMES[key].__getitem__
+        return pa.array((None if p is None else " ".join(map(name, np.frombuffer(p.as_buffer(), "<u4").tolist()))
+                         for p in map(lambda p: p if p.is_valid else None, packed)), pa.string())
 
     return F.arrow_udf(decode, "string")
