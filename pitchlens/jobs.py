@@ -9,8 +9,11 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlens import schema as S
 from pitchlens.plans import audits, estimates, first_pitch, learning, mixes, refresh, steps
 from pitchlens.session import fresh_folder
 from pitchlens.sources import extracts, sinks
@@ -26,6 +29,13 @@ def _report_tables(spark: SparkSession, folder: str):
 
 # -- the report --------------------------------------------------------------
 
+def season_run(spark: SparkSession, folder: str, output_folder: str | None = None,
+               start: dt.date = S.DEFAULT_START, end: dt.date = S.DEFAULT_END) -> DataFrame:
+    """Write the report per roster name into a folder; return what became of each name."""
+    out = output_folder or fresh_folder(spark, "season-run")
+    return refresh.season_report(spark, *_report_tables(spark, folder), out, start, end)
+
+
 def first_pitch_detail(spark: SparkSession, folder: str) -> DataFrame:
     return first_pitch.first_pitch_detail(*_report_tables(spark, folder))
 

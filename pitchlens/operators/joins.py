@@ -7,7 +7,7 @@ adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every task. A roster or code dictionary
@@ -26,23 +26,23 @@ def validated_roster(roster: DataFrame) -> DataFrame:
     """The roster with a clear failure if a name repeats or an id has two names.
 
     The check is an expression in the plan, so it costs no extra job; it
-    fires when the roster is first evaluated.
+    fires when the roster is first evaluated. Both columns carry it, so that
+    it holds where a query drops one of them.
     """
-    by_name = Window.partitionBy("name")
-    by_id = Window.partitionBy("pitcher")
-    name = F.col("name")
-    pid = F.col("pitcher")
-    checked_name = (
-        F.when(name.isNull(), F.raise_error(F.lit("roster has an entry without a name")))
-        .when(F.count(F.lit(1)).over(by_name) > 1,
-              F.raise_error(F.concat(F.lit("roster repeats the name "), name)))
-        .when(F.count(F.lit(1)).over(by_id) > 1,
-              F.raise_error(F.concat(F.lit("roster lists pitcher id "), pid.cast("string"),
-                                     F.lit(" under more than one name"))))
-        .otherwise(name)
-    )
-    checked_id = F.when(pid.isNull(), F.raise_error(F.lit("roster has an entry without a pitcher id"))).otherwise(pid)
-    return roster.select(checked_name.alias("name"), checked_id.alias("pitcher"))
+    name, pid = F.col("name"), F.col("pitcher")
+    names, ids = (F.count(F.lit(1)).over(Window.partitionBy(key)) for key in ("name", "pitcher"))
+    fail = lambda *message: F.raise_error(F.concat(*message))
+
+    def checked(value: Column) -> Column:
+        return (
+            F.when(name.isNull(), fail(F.lit("roster has an entry without a name")))
+            .when(pid.isNull(), fail(F.lit("roster has an entry without a pitcher id")))
+            .when(names > 1, fail(F.lit("roster repeats the name "), name))
+            .when(ids > 1, fail(F.lit("roster lists pitcher id "), pid.cast("string"), F.lit(" under more than one name")))
+            .otherwise(value)
+        )
+
+    return roster.select(checked(name).alias("name"), checked(pid).alias("pitcher"))
 
 
 def restrict_to_roster(pitches: DataFrame, roster: DataFrame) -> DataFrame:

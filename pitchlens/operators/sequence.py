@@ -155,7 +155,7 @@ def started_games(pitches: DataFrame) -> DataFrame:
     start) rather than a window over each game: adaptive execution can
     split a skewed game across tasks in a join, never in a window.
     """
-    return pitches.join(distinct_starts(pitches).select(*S.GAME_KEY), S.GAME_KEY, "left_semi")
+    return pitches.join(distinct_starts(pitches).select(*S.GAME_KEY), S.GAME_KEY, "left_semi").select(*pitches.columns)
 
 
 def distinct_starts(pitches: DataFrame) -> DataFrame:

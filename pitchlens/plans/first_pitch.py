@@ -42,7 +42,9 @@ def scoped_pitches(pitches: DataFrame, roster: DataFrame | None = None,
         p = regular_season(p, game_type)
     p = p.where(in_date_range(start, end))
     if roster is not None:
-        p = restrict_to_roster(p, roster)
+        # Checked here, because the join would drop rows without a pitcher.
+        known = F.coalesce("pitcher", F.raise_error(F.lit("pitches has a null pitcher")).cast("long"))
+        p = restrict_to_roster(p.withColumn("pitcher", known), roster)
     return require_keys(p)
 
 

@@ -179,6 +179,10 @@ def imputer_accuracy(pitches: DataFrame, holdout: float = 0.2, seed: int = 11) -
 
 # -- pitcher clusters -----------------------------------------------------------------
 
+#: k-means rounds after which the job fails rather than return groups that still change.
+MOST_ROUNDS = 1000
+
+
 def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4, seed: int = 5):
     """Fit k-means on each rostered pitcher's first-pitch mix; returns (model, mix vectors, names).
 
@@ -196,7 +200,12 @@ def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
         for i, n in enumerate(names)
     ])
     vectors = VectorAssembler(inputCols=[f"__mix_{i}" for i in range(len(names))], outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0).fit(vectors)
+    distinct = vectors.select("features").distinct().limit(k).count()
+    if distinct == 0:
+        raise ValueError("no rostered pitcher has a named first pitch to group by")
+    model = KMeans(k=max(2, min(k, distinct)), seed=seed, maxIter=MOST_ROUNDS, tol=0.0).fit(vectors)
+    if model.summary.numIter >= MOST_ROUNDS:
+        raise RuntimeError(f"groups still changed after {MOST_ROUNDS} rounds")
     return model, vectors, names
 
 

@@ -22,6 +22,7 @@ from pitchlens.plans.audits import summary_replay
 from pitchlens.plans.first_pitch import (
     FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, first_pitch_detail, sql_mix, summary_from_detail,
 )
+from pitchlens.sources.tables import in_date_range
 from pitchlens.sources.sinks import (
     materialize, materialize_path, read_detail, read_summary, remove_staging, write_detail, write_summary,
 )
@@ -46,7 +47,9 @@ def write_outputs(spark: SparkSession, detail: DataFrame, out_root: str) -> Data
     staged = spark.read.schema(detail.schema).parquet(staging)
     write_detail(staged, detail_root(out_root))
     summary = materialize(spark, summary_from_detail(staged), "summary")
-    write_summary(summary, summary_root(out_root))
+    # A name whose pitches all lack a name has no summary; a blank line takes the place of an earlier one.
+    blank = staged.select("name").distinct().join(summary, "name", "left_anti")
+    write_summary(summary.unionByName(blank, allowMissingColumns=True), summary_root(out_root))
     remove_staging(spark, staging)
     return summary
 
@@ -64,6 +67,33 @@ def season_run(spark: SparkSession, pitches: DataFrame, roster: DataFrame, codes
     return write_outputs(spark, first_pitch_detail(pitches, roster, codes, start, end), out_root)
 
 
+def season_report(spark: SparkSession, pitches: DataFrame, roster: DataFrame, codes: DataFrame, out_root: str,
+                  start: dt.date = S.DEFAULT_START, end: dt.date = S.DEFAULT_END) -> DataFrame:
+    """Run the season and say what became of each roster entry.
+
+    One row per entry: its outcome (`no_pitches`, `no_starts`,
+    `no_first_pitches` or `written`) and how many detail rows and named
+    pitches its outputs in the folder hold.
+    """
+    season_run(spark, pitches, roster, codes, out_root, start, end)
+    starts = (F.col("game_type") == S.REGULAR_SEASON) & (F.col("inning") == 1)
+    seen = (
+        pitches.where(in_date_range(start, end)).groupBy("pitcher")
+        .agg(F.max(F.coalesce(starts, F.lit(False))).alias("has_start"))
+    )
+    rows = read_detail(spark, detail_root(out_root)).groupBy("name").agg(F.count(F.lit(1)).alias("detail_rows"))
+    named = read_summary(spark, summary_root(out_root)).groupBy("name").agg(F.sum("count").alias("named_rows"))
+    outcome = (
+        F.when(F.col("has_start").isNull(), "no_pitches").when(~F.col("has_start"), "no_starts")
+        .when(F.coalesce("detail_rows", F.lit(0)) == 0, "no_first_pitches").otherwise("written")
+    )
+    return (
+        roster.join(seen, "pitcher", "left").join(rows, "name", "left").join(named, "name", "left")
+        .select("name", "pitcher", outcome.alias("outcome"), F.coalesce("detail_rows", F.lit(0)).alias("detail_rows"),
+                F.coalesce("named_rows", F.lit(0)).alias("named_rows"))
+    )
+
+
 def refresh_archive(spark: SparkSession, archive: DataFrame, pitches: DataFrame, roster: DataFrame,
                     codes: DataFrame, out_root: str) -> DataFrame:
     """Seed the store from an archive, run the season, and return the detail state after it."""

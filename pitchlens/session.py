@@ -43,7 +43,7 @@ def materialised(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def build_session(master: str | None = None, app_name: str = "pitchlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans at run time: it coalesces the many small
@@ -65,4 +65,6 @@ def build_session(master: str | None = None, app_name: str = "pitchlens",
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        b = b.config(key, value)
     return b.getOrCreate()

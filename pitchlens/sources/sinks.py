@@ -20,7 +20,8 @@ from pitchlens import schema as S
 from pitchlens.session import fresh_folder
 
 # Standard CSV: comma separated, fields with quotes or commas quoted, a
-# quote inside a field doubled, null as an empty field, UTF-8 text.
+# quote inside a field doubled, null as an empty field, UTF-8 text. White
+# space belongs to the field, and a quoted field may hold line breaks.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     "nullValue": "",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
@@ -108,4 +112,5 @@ def read_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
-    return read_per_name(spark, root, S.SUMMARY_FILE)
+    """Summary rows; the blank line of a name without named pitches is dropped."""
+    return read_per_name(spark, root, S.SUMMARY_FILE).where(F.col("bucket").isNotNull())
