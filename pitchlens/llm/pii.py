@@ -140,9 +140,9 @@ def masked(docs: DataFrame) -> DataFrame:
     Where spans overlap, the first one's kind stands for all of them.
     """
     found = personal_data(docs).where(F.size("found") > 0).dropDuplicates(["doc_id", "key"])
-    found = found.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), "found")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("found").alias("_spans"))
     text, names = F.col("text"), F.array(*(F.lit(f"<{k}>") for k in KINDS))
-    in_order = F.array_sort(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, s: Column) -> Column:
@@ -152,6 +152,6 @@ def masked(docs: DataFrame) -> DataFrame:
                         F.when(s["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
 
     rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    new = F.when(F.col("found").isNull(), text).otherwise(F.aggregate(in_order, start, step, rest)).alias("text")
+    new = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate(in_order, start, step, rest)).alias("text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key(text).eqNullSafe(F.col("_key"))
     return docs.join(found, same, "left").select(*(new if c == "text" else F.col(c) for c in docs.columns))
