@@ -37,11 +37,15 @@ def season_run(spark: SparkSession, folder: str, output_folder: str | None = Non
 
 
 def first_pitch_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return first_pitch.first_pitch_detail(*_report_tables(spark, folder))
+    """The report's detail rows, after writing both outputs per roster name."""
+    detail = first_pitch.first_pitch_detail(*_report_tables(spark, folder))
+    return refresh.write_report(spark, detail, fresh_folder(spark, "report"))[0]
 
 
 def first_pitch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return first_pitch.first_pitch_summary(*_report_tables(spark, folder))
+    """The report's summary rows, after writing both outputs per roster name."""
+    detail = first_pitch.first_pitch_detail(*_report_tables(spark, folder))
+    return refresh.write_report(spark, detail, fresh_folder(spark, "report"))[1]
 
 
 def detail_projection(spark: SparkSession, folder: str) -> DataFrame:

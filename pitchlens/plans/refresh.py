@@ -24,7 +24,7 @@ from pitchlens.plans.first_pitch import (
 )
 from pitchlens.sources.tables import in_date_range
 from pitchlens.sources.sinks import (
-    materialize, materialize_path, read_detail, read_summary, remove_staging, write_detail, write_summary,
+    materialize, read_detail, read_summary, write_detail, write_summary,
 )
 
 
@@ -36,22 +36,23 @@ def summary_root(out_root: str) -> str:
     return f"{out_root.rstrip('/')}/summary"
 
 
-def write_outputs(spark: SparkSession, detail: DataFrame, out_root: str) -> DataFrame:
-    """Write detail and summary outputs of the names in `detail`; return the summary rows.
+def write_report(spark: SparkSession, detail: DataFrame, out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write detail and summary outputs of the names in `detail`; return the rows of both.
 
-    The detail is materialised once and both outputs are written from it;
-    its staging copy is removed once both are committed. The returned
-    summary reads its own (small) materialised copy.
+    The detail is materialised once and both outputs are written from it.
     """
-    staging = materialize_path(spark, detail, "detail")
-    staged = spark.read.schema(detail.schema).parquet(staging)
-    write_detail(staged, detail_root(out_root))
-    summary = materialize(spark, summary_from_detail(staged), "summary")
+    detail = materialize(spark, detail, "detail")
+    write_detail(detail, detail_root(out_root))
+    summary = materialize(spark, summary_from_detail(detail), "summary")
     # A name whose pitches all lack a name has no summary; a blank line takes the place of an earlier one.
-    blank = staged.select("name").distinct().join(summary, "name", "left_anti")
+    blank = detail.select("name").distinct().join(summary, "name", "left_anti")
     write_summary(summary.unionByName(blank, allowMissingColumns=True), summary_root(out_root))
-    remove_staging(spark, staging)
-    return summary
+    return detail, summary
+
+
+def write_outputs(spark: SparkSession, detail: DataFrame, out_root: str) -> DataFrame:
+    """Write both outputs of the names in `detail`; return the summary rows."""
+    return write_report(spark, detail, out_root)[1]
 
 
 def seed_outputs(archive: DataFrame, out_root: str) -> None:
