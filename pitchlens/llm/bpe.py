@@ -22,6 +22,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ from pyspark.sql import Column, functions as F
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a Python worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 400_000
 
 #: New pieces that share an index, and texts that are split together; both bound a task's memory.
-PIECES_AT_ONCE, TEXTS_AT_ONCE = 50_000, 500
+PIECES_AT_ONCE, TEXTS_AT_ONCE = 20_000, 250
 
 #: The pieces into which the supported tokenizer files split lower-case text.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,9 +85,14 @@ class PairMerger:
 
         self.pieces, self.latin_pieces = regex.compile(PIECE), re.compile(LATIN_PIECE)
         self.spaces = regex.compile(r"\s+")
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's tokenizer, for normalising words beyond Latin letters; made when the first comes."""
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def pieces_of(self, text: str) -> list[str]:
         """The normalised pieces of a text that are encoded on their own."""
         try:
@@ -215,15 +221,18 @@ def merger(tokenizer_json: str) -> PairMerger:
 _NAMES: dict[str, list[str]] = {}
 
 
+def _in_slices(column: pa.Array, kind: pa.DataType, run: Callable[[list], list]) -> pa.Array:
+    """A column made slice by slice, so that few of its rows are Python objects at a time."""
+    slices = range(0, len(column), TEXTS_AT_ONCE)
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(run(column.slice(at, TEXTS_AT_ONCE).to_pylist()), kind) for at in slices)])
+
+
 def encoder(tokenizer_json: str) -> Callable[[Column], Column]:
     """A column function from a text to its packed token ids, without added special tokens."""
 
     def encode(texts: pa.Array) -> pa.Array:
         own = merger(tokenizer_json)
-        packed: list[bytes] = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            packed += own.encode_batch(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
-        return pa.array(packed, pa.binary())
+        return _in_slices(texts, pa.binary(), own.encode_batch)
 
     # Marked so that a plan that uses the ids twice encodes once.
     return F.arrow_udf(encode, "binary").asNondeterministic()
@@ -238,7 +247,7 @@ def decoder(tokenizer_json: str) -> Callable[[Column], Column]:
         if key not in _NAMES:
             _NAMES[key] = token_names(tokenizer_json)
         name = _NAMES[key].__getitem__
-        return pa.array((None if p is None else " ".join(map(name, np.frombuffer(p.as_buffer(), "<u4").tolist()))
-                         for p in map(lambda p: p if p.is_valid else None, packed)), pa.string())
+        text = lambda ids: None if ids is None else " ".join(map(name, np.frombuffer(ids, "<u4").tolist()))
+        return _in_slices(packed, pa.string(), lambda rows: list(map(text, rows)))
 
     return F.arrow_udf(decode, "string")
