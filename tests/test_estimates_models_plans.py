@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pitchlens import jobs
+from pitchlens.plans.first_pitch import first_pitch_detail
 from pitchlens.plans import estimates, learning
 from pitchlens.sources import tables as tb
 
@@ -102,7 +103,8 @@ def _plan(df) -> str:
 def test_report_plan_shape(spark, small):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(jobs.first_pitch_detail(spark, small))
+        plan = _plan(first_pitch_detail(tb.read_pitches(spark, small), tb.read_roster(spark, small),
+                                        tb.read_pitch_codes(spark, small)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     fact_scans = plan.count("pitches.parquet")
