@@ -27,6 +27,12 @@ def _report_tables(spark: SparkSession, folder: str):
     return tb.read_pitches(spark, folder), tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder)
 
 
+def _clean_report_tables(spark: SparkSession, folder: str):
+    """The report's tables with one current row per pitch."""
+    pitches, roster, codes = _report_tables(spark, folder)
+    return upsert.newest_per_key(pitches), roster, codes
+
+
 # -- the report --------------------------------------------------------------
 
 def season_run(spark: SparkSession, folder: str, output_folder: str | None = None,
@@ -359,16 +365,28 @@ def release_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_pitch_predictor(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.first_pitch_predictor(*_report_tables(spark, folder))
+    return learning.first_pitch_predictor(*_clean_report_tables(spark, folder))
+
+
+def first_pitch_predictor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.first_pitch_predictor_accuracy(*_clean_report_tables(spark, folder))
 
 
 def pitch_type_imputer(spark: SparkSession, folder: str) -> DataFrame:
     return learning.pitch_type_imputer(tb.read_pitches(spark, folder))
 
 
+def imputer_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.imputer_accuracy(upsert.newest_per_key(tb.read_pitches(spark, folder)))
+
+
 def pitcher_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.pitcher_mix_clusters(*_report_tables(spark, folder))
 
 
 def first_pitch_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
     return mixes.first_pitch_strike_rate(*_report_tables(spark, folder))
+
+
+def predictability_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return mixes.predictability_ranking(*_clean_report_tables(spark, folder))

@@ -1,180 +1,207 @@
-"""Learned models over the pitch feed, trained and applied with Spark MLlib.
+"""Learned models over the pitch feed.
 
 - A first-pitch predictor: which pitch a rostered pitcher throws first in a
-  situation, from the bucket, batter side, date and the pitcher's earlier
-  starts; trained on earlier games and scored on the latest ones.
-- A pitch-code imputer: a random forest on tracking measures (and, where a
-  pitch was not tracked, count, location and the pitcher's tendencies)
-  learned from coded pitches, filling codes for pitches delivered without one.
+  situation, from what was thrown first in earlier games.
+- A pitch-code imputer: fills codes for pitches delivered without one, from
+  how hard each pitcher throws each code, how much it spins and how it moves.
 - Pitcher clusters: k-means over each pitcher's first-pitch mix, iterated
   until the assignments stop changing.
 
-Training and scoring are distributed MLlib jobs over DataFrames; features
-are built with native expressions and windows.
+The first two are fitted with plain aggregates, so they learn from every row
+at any size, and a model is a small table that rows are joined with.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens import schema as S
 from pitchlens.plans.first_pitch import first_pitch_detail
+from pitchlens.session import materialised
 
-UNSEEN = "(none)"
 
+def commonest(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The most frequent value per group, the first by code point among equals, as column `usual`."""
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("n"), F.col(value))).alias("usual"))
 
-# -- first-pitch predictor ----------------------------------------------------------
 
-def predictor_features(pitches: DataFrame, roster: DataFrame, codes: DataFrame) -> DataFrame:
-    """Detail rows with model features.
+def accuracy_against_usual(scored: DataFrame, learned: DataFrame, value: str, group: str) -> DataFrame:
+    """Per group of scored rows, how often `predicted` is right and how often the pitcher's usual value is.
 
-    prev_name is the pitch the pitcher threw first in the same bucket in
-    their previous start and prior_starts the number of earlier starts with
-    that bucket; both look only at earlier games. The model adds the
-    pitcher's first-pitch shares over earlier starts (`with_prior_shares`).
+    Pitchers without learning rows count with the most frequent value of all.
     """
-    d = first_pitch_detail(pitches, roster, codes, carry=("stand",)).where(F.col("pitch_name").isNotNull())
-    earlier = Window.partitionBy("pitcher", "bucket").orderBy("game_date", "game_pk")
+    overall = commonest(learned, [], value).first()["usual"]
+    usual = F.coalesce("usual", F.lit(overall).cast("string"))
+    rows = scored.join(commonest(learned, ["pitcher"], value), "pitcher", "left")
     return (
-        d.withColumn("prev_name", F.coalesce(F.lag("pitch_name").over(earlier), F.lit(UNSEEN)))
-        .withColumn("prior_starts", (F.row_number().over(earlier) - 1).cast("double"))
-        .withColumn("month", F.month("game_date").cast("double"))
-        .withColumn("stand", F.coalesce(F.col("stand"), F.lit(UNSEEN)))
-        .withColumn("pitcher_key", F.col("pitcher").cast("string"))
+        rows.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("held_out"), F.count_if(F.col("predicted") == F.col(value)).alias("correct"),
+             F.count_if(usual == F.col(value)).alias("usual_correct"))
+        .select(group, "held_out", "correct", (F.col("correct") / F.col("held_out")).alias("accuracy"),
+                (F.col("usual_correct") / F.col("held_out")).alias("baseline_accuracy"))
     )
 
 
-def with_prior_shares(rows: DataFrame, names: list[str]) -> tuple[DataFrame, list[str]]:
-    """Add, per detail row, the share of each pitch name among the pitcher's first pitches in
-    strictly earlier starts (0 before the first start), and `prior_top`, the most
-    frequent of them. `names` is the trained label set."""
-    game_seq = F.dense_rank().over(Window.partitionBy("pitcher").orderBy("game_date", "game_pk"))
-    rows = rows.withColumn("__game_seq", game_seq)
-    earlier = Window.partitionBy("pitcher").orderBy("__game_seq").rangeBetween(Window.unboundedPreceding, -1)
-    total = F.count(F.lit(1)).over(earlier)
-    cols = []
-    for i, name in enumerate(names):
-        c = f"__prior_{i}"
-        share = F.sum((F.col("pitch_name") == F.lit(name)).cast("double")).over(earlier) / total
-        rows = rows.withColumn(c, F.coalesce(share, F.lit(0.0)))
-        cols.append(c)
-    if names:
-        top = F.array_max(F.array(*[F.struct(F.col(c).alias("share"), F.lit(n).alias("name"))
-                                    for c, n in zip(cols, names)]))
-        rows = rows.withColumn("prior_top", F.when(top["share"] > 0, top["name"]).otherwise(F.lit(UNSEEN)))
-    else:
-        rows = rows.withColumn("prior_top", F.lit(UNSEEN))
-    return rows, cols
-
-
-def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFrame,
-                          train_share: float = 0.8) -> DataFrame:
-    """Train on the earliest `train_share` of games by date and predict the first pitch of the rest.
-
-    Returns the held-out rows with actual and predicted names.
-    """
-    rows = predictor_features(pitches, roster, codes)
-    cut = rows.agg(F.percentile_approx(F.unix_date("game_date"), train_share)).first()[0]
-    names = StringIndexer(inputCol="pitch_name", outputCol="label").fit(
-        rows.where(F.unix_date("game_date") <= F.lit(cut))).labels
-    rows, prior_cols = with_prior_shares(rows, names)
-    train = rows.where(F.unix_date("game_date") <= F.lit(cut))
-    test = rows.where(F.unix_date("game_date") > F.lit(cut))
-
-    cats = ["bucket", "stand", "prev_name", "prior_top", "pitcher_key"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                                handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["month", "prior_starts", *prior_cols],
-                                  outputCol="features"))
-    label = StringIndexer(inputCol="pitch_name", outputCol="label", handleInvalid="keep")
-    stages.append(label)
-    stages.append(LogisticRegression(maxIter=200, regParam=0.1, elasticNetParam=0.0, family="multinomial"))
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[-2].labels
-    scored = model.transform(test)
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels + [UNSEEN]).transform(scored)
-    return named.select(
-        "pitcher", "name", "game_pk", "game_date", "bucket", "stand",
-        F.col("pitch_name").alias("actual"), "predicted",
-        (F.col("pitch_name") == F.col("predicted")).alias("correct"),
-    )
+# -- first-pitch predictor ----------------------------------------------------------
 
+#: First day that is predicted; the model learns from the days before.
+SPLIT_DATE = dt.date(2026, 8, 1)
 
-# -- pitch-code imputer ---------------------------------------------------------------
+#: How many first pitches a wider group's shares count for beside a narrower group's own.
+BACKOFF = 5.0
 
-TRACKING = ["release_speed", "effective_speed", "release_spin_rate", "spin_axis", "pfx_x", "pfx_z",
-            "vx0", "vy0", "vz0", "ax", "ay", "az", "release_pos_x", "release_pos_z", "release_extension"]
-LOCATION = ["plate_x", "plate_z"]
+SITUATION = ["pitcher", "bucket", "side"]
 
 
-def imputer_features(pitches: DataFrame) -> DataFrame:
-    """Numeric features that tolerate missing measures.
+def predicted_names(learned: DataFrame, situations: DataFrame) -> DataFrame:
+    """The likeliest first-pitch name (`predicted`) of each situation.
 
-    Tracking and location measures are zero-filled with a presence flag
-    each, so the forest uses pitch physics where a pitch was tracked and
-    falls back on count, handedness, location and the pitcher's own
-    tendencies (pitcher one-hot) where it was not, as for most pitches
-    delivered without a code.
+    Names collect votes: one for each time the pitcher threw them in the
+    bucket, fewer for each time in any bucket, and fewer still by their share
+    among all pitchers' first pitches in the bucket to that batter side. The
+    more is known about a pitcher, the less the wider groups count.
     """
-    out = pitches
-    for c in TRACKING + LOCATION:
-        out = out.withColumn(f"__{c}", F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    return (
-        out.withColumn("__tracked", F.col("release_speed").isNotNull().cast("double"))
-        .withColumn("__located", F.col("plate_x").isNotNull().cast("double"))
-        .withColumn("__balls", F.coalesce(F.col("balls").cast("double"), F.lit(-1.0)))
-        .withColumn("__strikes", F.coalesce(F.col("strikes").cast("double"), F.lit(-1.0)))
-        .withColumn("__throws_left", (F.col("p_throws") == "L").cast("double"))
-        .withColumn("__bats_left", (F.col("stand") == "L").cast("double"))
-        .withColumn("__pitcher", F.col("pitcher").cast("string"))
+    seen = learned.groupBy("pitcher").agg(F.count(F.lit(1)).alias("seen"))
+    asked = situations.select(*SITUATION).distinct().join(seen, "pitcher", "left")
+    asked = asked.withColumn("weight", BACKOFF / (F.coalesce("seen", F.lit(0)) + BACKOFF))
+
+    def votes(keys: list[str], vote: Column) -> DataFrame:
+        counts = learned.groupBy(*keys, "pitch_name").agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*keys)))
+        return asked.join(counts, keys).select(*SITUATION, "pitch_name", vote.alias("vote"))
+
+    every = (
+        votes(["pitcher", "bucket"], F.col("n").cast("double"))
+        .unionByName(votes(["pitcher"], F.col("weight") * F.col("n")))
+        .unionByName(votes(["bucket", "side"], F.col("weight") * BACKOFF * F.col("share")))
     )
+    # Rounded, so that the order in which votes are added up never decides.
+    score = F.round(F.sum("vote"), 9)
+    scores = every.groupBy(*SITUATION, "pitch_name").agg(score.alias("score"))
+    return scores.groupBy(*SITUATION).agg(F.min_by("pitch_name", F.struct(-F.col("score"), F.col("pitch_name"))).alias("predicted"))
 
 
-FEATURES = [f"__{c}" for c in TRACKING + LOCATION] + [
-    "__tracked", "__located", "__balls", "__strikes", "__throws_left", "__bats_left", "__pitcher_oh"]
+def _split_detail(pitches: DataFrame, roster: DataFrame, codes: DataFrame, split: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Named detail rows before the split date, and those from it on with the name predicted for them."""
+    detail = first_pitch_detail(pitches, roster, codes, carry=("stand",)).where("pitch_name IS NOT NULL")
+    detail = materialised(detail.withColumn("side", F.coalesce("stand", F.lit(""))), "first-pitches")
+    learned, later = detail.where(F.col("game_date") < F.lit(split)), detail.where(F.col("game_date") >= F.lit(split))
+    scored = later.join(predicted_names(learned, later), SITUATION, "left")
+    # Where nobody has been seen in the bucket and the pitcher is new, the most frequent name of all.
+    overall = F.lit(commonest(learned, [], "pitch_name").first()["usual"]).cast("string")
+    return learned, scored.withColumn("predicted", F.coalesce("predicted", overall))
 
 
-def fit_imputer(labelled: DataFrame, seed: int = 11):
-    """Fit (code indexer, feature-and-forest pipeline) on pitches that carry a code."""
-    indexer = StringIndexer(inputCol="pitch_type", outputCol="label").fit(labelled)
-    forest = Pipeline(stages=[
-        StringIndexer(inputCol="__pitcher", outputCol="__pitcher_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["__pitcher_ix"], outputCols=["__pitcher_oh"], handleInvalid="keep"),
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        RandomForestClassifier(numTrees=30, maxDepth=12, seed=seed),
-    ]).fit(indexer.transform(labelled))
-    return indexer, forest
+def first_pitch_predictor(pitches: DataFrame, roster: DataFrame, codes: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """First pitches from the split date on, each with the name predicted from those before it."""
+    _, scored = _split_detail(pitches, roster, codes, split)
+    return scored.select("pitcher", "name", "game_pk", "game_date", "bucket", "stand", F.col("pitch_name").alias("actual"),
+                         "predicted", F.coalesce(F.col("pitch_name") == F.col("predicted"), F.lit(False)).alias("correct"))
+
+
+def first_pitch_predictor_accuracy(pitches: DataFrame, roster: DataFrame, codes: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
+    """Per bucket, the predictor's accuracy from the split date on, beside that of each pitcher's usual first pitch."""
+    learned, scored = _split_detail(pitches, roster, codes, split)
+    return accuracy_against_usual(scored, learned, "pitch_name", "bucket")
+
+
+# -- pitch-code imputer ---------------------------------------------------------------
+
+#: What tells pitch codes apart.
+MEASURES = ["release_speed", "release_spin_rate", "pfx_x", "pfx_z"]
 
+#: How many pitches the league's mean and variance of a code count for beside the pitcher's own.
+LEAGUE_PITCHES = 2
 
-def pitch_type_imputer(pitches: DataFrame, seed: int = 11) -> DataFrame:
-    """Fill pitch codes for pitches delivered without one.
+#: Added to every variance, so that a code seen once still has a width.
+LEAST_VARIANCE = 1e-6
 
-    The forest is fitted on every pitch that carries a code;
-    `imputer_accuracy` reports its accuracy on a held-out share. Returns
-    the key of every pitch without a code and its imputed code.
+#: Log-likelihood of a measured pitch under a code that nobody's measured pitch has had.
+NEVER_MEASURED = -50.0
+
+
+def _measure(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def code_profiles(coded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each code looks like: one row per pitcher (`own`), and one row for all of them (`league`).
+
+    Both columns are arrays over codes of the number of pitches and each
+    measure's mean and variance. A pitcher's are drawn towards the league's
+    where they have thrown a code only a few times.
+    """
+    sums = [agg for m in MEASURES for agg in (F.count(_measure(m)).alias(f"{m}_n"), F.sum(_measure(m)).alias(f"{m}_sum"),
+                                              F.sum(_measure(m) * _measure(m)).alias(f"{m}_squares"))]
+    own = materialised(coded.groupBy("pitcher", "pitch_type").agg(F.count(F.lit(1)).alias("n"), *sums), "code-profiles")
+    totals = [c for c in own.columns if c not in ("pitcher", "pitch_type")]
+    league = own.groupBy("pitch_type").agg(*(F.sum(c).alias(c) for c in totals))
+    moments = [moment for m in MEASURES for moment in (
+        (F.col(f"{m}_sum") / F.nullif(f"{m}_n", F.lit(0))).alias(f"{m}_mean"),
+        (F.col(f"{m}_squares") / F.nullif(f"{m}_n", F.lit(0))).alias(f"{m}_square"))]
+    league = league.select("pitch_type", "n", *moments)
+
+    def profile(mean: dict[str, Column], square: dict[str, Column]) -> Column:
+        fields = [field for m in MEASURES for field in (
+            mean[m].alias(f"{m}_mean"), (F.greatest(square[m] - mean[m] * mean[m], F.lit(0.0)) + LEAST_VARIANCE).alias(f"{m}_var"))]
+        return F.collect_list(F.struct("pitch_type", "n", *fields))
+
+    drawn = own.join(league.drop("n"), "pitch_type")
+    blend = lambda m, total, part: (F.coalesce(total, F.lit(0.0)) + LEAGUE_PITCHES * F.col(part)) / (F.col(f"{m}_n") + LEAGUE_PITCHES)
+    by_pitcher = drawn.groupBy("pitcher").agg(profile(
+        {m: blend(m, F.col(f"{m}_sum"), f"{m}_mean") for m in MEASURES},
+        {m: blend(m, F.col(f"{m}_squares"), f"{m}_square") for m in MEASURES}).alias("own"))
+    overall = league.groupBy(F.lit(True).alias("everyone")).agg(profile(
+        {m: F.col(f"{m}_mean") for m in MEASURES}, {m: F.col(f"{m}_square") for m in MEASURES}).alias("league"))
+    return by_pitcher, overall
+
+
+def with_likeliest_code(pitches: DataFrame, coded: DataFrame) -> DataFrame:
+    """Adds `predicted`: the code that best explains a pitch, learned from the coded pitches.
+
+    A code counts by how often the pitcher throws it and how well the measures
+    that the pitch has fit it. Pitches without tracking are judged by the first
+    alone, pitchers without coded pitches by the whole league's. Null if there
+    are no coded pitches.
     """
-    rows = imputer_features(pitches)
-    indexer, forest = fit_imputer(rows.where(F.col("pitch_type").isNotNull()), seed)
-    scored = forest.transform(rows.where(F.col("pitch_type").isNull()))
-    named = IndexToString(inputCol="prediction", outputCol="imputed_type", labels=indexer.labels).transform(scored)
-    return named.select(*S.PITCH_KEY, "ingested_at", "release_speed", "plate_x", "plate_z", "imputed_type")
+    own, league = code_profiles(coded)
 
+    def score(code: Column) -> Column:
+        total = F.log(code["n"])
+        for m in MEASURES:
+            off = _measure(m) - code[f"{m}_mean"]
+            fit = -off * off / (2 * code[f"{m}_var"]) - F.log(code[f"{m}_var"]) / 2
+            total = total + F.when(_measure(m).isNull(), 0.0).otherwise(F.coalesce(fit, F.lit(NEVER_MEASURED)))
+        return F.struct(total.alias("score"), code["pitch_type"].alias("code"))
 
-def imputer_accuracy(pitches: DataFrame, holdout: float = 0.2, seed: int = 11) -> float:
-    """Share of held-out coded pitches whose code the forest predicts correctly."""
-    labelled = imputer_features(pitches).where(F.col("pitch_type").isNotNull())
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    indexer, forest = fit_imputer(train, seed)
-    known = test.join(train.select("pitch_type").distinct(), "pitch_type", "left_semi")
-    scored = forest.transform(indexer.transform(known))
-    row = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-    return float(row["acc"])
+    rows = pitches.withColumn("everyone", F.lit(True)).join(own, "pitcher", "left").join(F.broadcast(league), "everyone", "left")
+    best = F.array_max(F.transform(F.coalesce("own", "league"), score))
+    return rows.withColumn("predicted", best["code"]).select(*pitches.columns, "predicted")
+
+
+def pitch_type_imputer(pitches: DataFrame) -> DataFrame:
+    """The key of every pitch delivered without a code, and the code imputed for it."""
+    scored = with_likeliest_code(pitches.where("pitch_type IS NULL"), pitches.where("pitch_type IS NOT NULL"))
+    return scored.select(*S.PITCH_KEY, "ingested_at", "release_speed", "plate_x", "plate_z", F.col("predicted").alias("imputed_type"))
+
+
+def imputer_accuracy(pitches: DataFrame, every: int = 5) -> DataFrame:
+    """The imputer's accuracy on each `every`-th game, learned from the others, beside that of the pitcher's usual code.
+
+    Pitches with and without release tracking are reported apart.
+    """
+    coded = pitches.where("pitch_type IS NOT NULL").select("pitcher", "game_pk", "pitch_type", *MEASURES)
+    held_out = F.col("game_pk") % every == 0
+    learned = coded.where(~held_out)
+    scored = with_likeliest_code(coded.where(held_out), learned).withColumn("tracked", F.col("release_speed").isNotNull())
+    return accuracy_against_usual(scored, learned, "pitch_type", "tracked")
 
 
 # -- pitcher clusters -----------------------------------------------------------------
@@ -192,6 +219,7 @@ def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
     d = first_pitch_detail(pitches, roster, codes).where(F.col("pitch_name").isNotNull())
     counts = d.groupBy("pitcher", "name", "pitch_name").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("pitcher")))
+    shares = materialised(shares, "first-pitch-shares")  # k-means reads them once a round
     # One feature per distinct pitch name (a few dozen at most). Columns are
     # named by position: names can differ only in case ("Sinker", "SINKER").
     names = sorted(r[0] for r in shares.select("pitch_name").distinct().collect())

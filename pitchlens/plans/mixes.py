@@ -207,14 +207,44 @@ def first_pitch_vs_overall(pitches: DataFrame, roster: DataFrame, codes: DataFra
     overall = counts_with_pct(pitch_counts_by_name(scoped, codes, ["pitcher"]), ["pitcher"], "pitch_name",
                               rounded=False, pct_col="overall_share", weight="count").select(
         "pitcher", "pitch_name", "overall_share")
-    both = first.select("pitcher").distinct().join(overall.select("pitcher").distinct(), "pitcher")
-    joined = first.join(overall, ["pitcher", "pitch_name"], "full").join(both, "pitcher", "left_semi")
+    pitcher = Window.partitionBy("pitcher")
+    joined = (
+        first.join(overall, ["pitcher", "pitch_name"], "full")
+        .withColumn("__sides", F.least(F.count("first_share").over(pitcher), F.count("overall_share").over(pitcher)))
+        .where("__sides > 0")
+    )
     fs = F.coalesce(F.col("first_share"), F.lit(0.0))
     os_ = F.coalesce(F.col("overall_share"), F.lit(0.0))
     return joined.select("pitcher", "pitch_name", fs.alias("first_share"), os_.alias("overall_share"),
                          (fs - os_).alias("diff"))
 
 
+#: Standard errors either side of a share in its 95% interval.
+Z = 1.96
+
+
+def predictability_ranking(pitches: DataFrame, roster: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per bucket, rostered pitchers ranked by how sure their commonest first pitch is.
+
+    They are ranked by the lower end of the share's 95% Wilson interval, so that
+    a pitcher seen once does not lead with a share of 100%. Equal ends share a rank.
+    """
+    counts = (
+        first_pitch_detail(pitches, roster, codes).where("pitch_name IS NOT NULL")
+        .groupBy("bucket", "pitcher", "name", "pitch_name").agg(F.count(F.lit(1)).alias("count"))
+    )
+    usual = counts.groupBy("bucket", "pitcher", "name").agg(
+        F.min_by("pitch_name", F.struct(-F.col("count"), F.col("pitch_name"))).alias("pitch_name"),
+        F.sum("count").alias("n"), F.max("count").alias("most"),
+    )
+    share, n = F.col("share"), F.col("n")
+    spread = Z * F.sqrt(share * (1 - share) / n + Z * Z / (4 * n * n))
+    low = (share + Z * Z / (2 * n) - spread) / (1 + Z * Z / n)
+    ranked = usual.withColumn("share", F.col("most") / n).withColumn("low", low)
+    rank = F.rank().over(Window.partitionBy("bucket").orderBy(F.col("low").desc()))
+    return ranked.select("bucket", rank.alias("rank"), "pitcher", "name", "pitch_name", "n", "share", "low")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

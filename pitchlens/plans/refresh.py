@@ -22,6 +22,7 @@ from pitchlens.plans.audits import summary_replay
 from pitchlens.plans.first_pitch import (
     FIRST_PITCH_DETAIL_SQL, FIRST_PITCH_SUMMARY_SQL, first_pitch_detail, sql_mix, summary_from_detail,
 )
+from pitchlens.session import materialised
 from pitchlens.sources.tables import in_date_range
 from pitchlens.sources.sinks import (
     materialize, read_detail, read_summary, write_detail, write_summary,
@@ -115,7 +116,7 @@ def affected_roster(pitches: DataFrame, roster: DataFrame, cutoff: dt.datetime)
     """Roster entries whose pitcher received at least one row strictly after `cutoff`."""
     # A literal without time zone, like ingested_at, so the session zone never shifts the cutoff.
     bound = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    touched = pitches.where(F.col("ingested_at") > bound).select("pitcher").distinct()
+    touched = materialised(pitches.where(F.col("ingested_at") > bound).select("pitcher").distinct(), "touched-pitchers")
     return roster.join(broadcast_if_small(touched), "pitcher", "left_semi")
 
 

@@ -21,6 +21,7 @@ from pitchlens.operators.joins import broadcast_if_small
 from pitchlens.plans.first_pitch import (
     FIRST_PITCH_DETAIL_SQL, SQL_RESOLVED_NAME, first_pitch_detail, sql_clean, sql_first_pitches,
 )
+from pitchlens.session import materialised
 from pitchlens.sources.tables import labelled, pitch_scan, regular_season
 
 
@@ -174,7 +175,7 @@ def ordered_detail(detail: DataFrame) -> DataFrame:
 
 
 def ordered_outputs(pitches: DataFrame, roster: DataFrame, codes: DataFrame) -> DataFrame:
-    return ordered_detail(first_pitch_detail(pitches, roster, codes))
+    return ordered_detail(materialised(first_pitch_detail(pitches, roster, codes), "detail"))
 
 
 # -- label functions -----------------------------------------------------------

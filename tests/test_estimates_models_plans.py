@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pitchlens import jobs
 from pitchlens.plans.first_pitch import first_pitch_detail
-from pitchlens.plans import estimates, learning
+from pitchlens.plans import estimates, learning, mixes, steps
 from pitchlens.sources import tables as tb
 
-from support import duck
+from support import duck, pitches_frame
 
 
 def test_distinct_batters_within_error(spark, data_root):
@@ -56,17 +56,30 @@ def test_release_speed_quantiles_rank_error(spark, data_root):
             assert len(ranks) and min(abs(ranks - exact_rank)) <= slack
 
 
-def test_imputer_beats_guessing_the_commonest_code(spark, data_root):
-    pitches = tb.read_pitches(spark, f"{data_root}/sf0.01")
-    acc = learning.imputer_accuracy(pitches)
-    counts = pitches.where(F.col("pitch_type").isNotNull()).groupBy("pitch_type").count().toPandas()
-    baseline = counts["count"].max() / counts["count"].sum()
-    assert acc > baseline + 0.2
-    filled = learning.pitch_type_imputer(pitches)
+def test_imputer_beats_the_usual_code_with_and_without_tracking(spark, data_root):
+    pitches = tb.read_pitches(spark, f"{data_root}/sf0.1")
+    by_tracked = {r["tracked"]: r for r in jobs.imputer_accuracy(spark, f"{data_root}/sf0.1").collect()}
+    assert by_tracked[True]["accuracy"] > 0.85 and by_tracked[True]["accuracy"] > by_tracked[True]["baseline_accuracy"] + 0.3
+    assert by_tracked[False]["accuracy"] >= by_tracked[False]["baseline_accuracy"]
+    filled = jobs.pitch_type_imputer(spark, f"{data_root}/sf0.1")
     assert filled.count() == pitches.where(F.col("pitch_type").isNull()).count()
     assert filled.where(F.col("imputed_type").isNull()).count() == 0
 
 
+def test_imputer_accuracy_by_hand(spark):
+    def pitch(pitcher, game, code, speed):
+        return dict(pitcher=pitcher, game_pk=game, pitch_type=code, release_speed=speed)
+
+    rows = [pitch(1, 1, "FF", 95.0), pitch(1, 1, "FF", 96.0), pitch(1, 2, "FF", 94.0), pitch(1, 2, "CU", 75.0), pitch(1, 3, "CU", 76.0),
+            pitch(2, 3, "CU", 74.0), pitch(2, 3, "CU", 77.0),
+            pitch(1, 5, "CU", 75.5), pitch(1, 5, "FF", 95.5), pitch(1, 10, "FF", None), pitch(3, 10, "CU", None), pitch(3, 5, "FF", 95.0)]
+    got = {tuple(r) for r in learning.imputer_accuracy(pitches_frame(spark, rows)).collect()}
+    # Usual codes: FF for pitcher 1; CU (4 of 7 learning rows) for pitcher 3, who has none of their own.
+    assert got == {(True, 3, 3, 1.0, 1 / 3), (False, 2, 2, 1.0, 1.0)}
+    unlearned = pitches_frame(spark, [pitch(1, 5, "FF", 95.0)])
+    assert [tuple(r) for r in learning.imputer_accuracy(unlearned).collect()] == [(True, 1, 0, 0.0, 0.0)]
+
+
 def test_clusters_are_a_fixed_point(spark, data_root):
     # sf0.1 has pitch names that differ only in case ("Sinker", "SINKER").
     folder = f"{data_root}/sf0.1"
@@ -94,6 +107,15 @@ def test_predictor_scores_later_games_better_than_the_commonest_name(spark, data
     commonest = train.pitch_name.value_counts().index[0]
     baseline = (out.actual == commonest).mean()
     assert out.correct.mean() > baseline + 0.05
+    report = jobs.first_pitch_predictor_accuracy(spark, folder).toPandas()
+    assert report.held_out.sum() == len(out) and report.correct.sum() == out.correct.sum()
+    assert report.correct.sum() >= (report.baseline_accuracy * report.held_out).sum()
+
+
+def test_feed_is_scanned_at_most_twice(spark, small):
+    tables = tb.read_pitches(spark, small), tb.read_roster(spark, small), tb.read_pitch_codes(spark, small)
+    assert _plan(mixes.first_pitch_vs_overall(*tables)).split("Initial Plan")[-1].count("pitches.parquet") <= 2
+    assert _plan(steps.ordered_outputs(*tables)).count("pitches.parquet") == 0  # reads the written detail
 
 
 def _plan(df) -> str:
