@@ -309,6 +309,10 @@ def extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(root).select("fetch_id", "pitcher", "attempt", "reason", "recovered")
 
 
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.refetch_list(tb.read_extracts(spark, folder))
+
+
 def extract_first_pitch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The report over the rows of the usable extracts, with detail and summary outputs per name."""
     rows = extracts.tolerant_ingest(tb.read_extracts(spark, folder))
