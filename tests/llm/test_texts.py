@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -124,6 +125,24 @@ def test_licences_are_known_by_any_spelling(spark, documents):
     assert found == {0: ("MIT", []), 1: ("MIT", []), 2: (None, []), 3: (None, ["Apache-2.0", "MIT"]), 4: (None, []), 5: (None, [])}
 
 
+def test_standard_licence_files_are_known_in_any_wrapping(spark, documents):
+    mit = next(text for name, text in licences.KNOWN if name == "MIT")
+    files = [("MIT", f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}"), ("MIT", f"The MIT License (MIT)\n=====\n\nCopyright The Some Authors\n\n{mit}"),
+             *licences.standard_texts()]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= {name for name, _ in files}
+    cases = list(files)
+    for name, text in files:
+        paragraphs = [" ".join(p.split()) for p in re.split(r"\n\s*\n", text)]
+        for width in (30, 72, 100_000):
+            cases.append((name, "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in paragraphs)))
+        cases.append((name, " ".join(paragraphs)))
+    cases.append(("MIT", mit.replace("\n", " ").replace("COPYRIGHT HOLDERS BE", "\nCOPYRIGHT HOLDERS BE")))
+    cases.append(("Apache-2.0", dict(files)["Apache-2.0"].split("APPENDIX")[0]))
+    cases.append((None, dict(files)["GPL-3.0"].replace("copyleft license", "licence of another kind")))
+    found = {r.doc_id: r.licence for r in licences.licences(documents([text for _, text in cases]), licences.known_licences(spark)).collect()}
+    assert [found[n] for n in range(len(cases))] == [name for name, _ in cases]
+
+
 @pytest.mark.parametrize("run", [simhash.near_duplicate_groups, credentials.secret_report, pii.personal_data_report, pii.masked, substrings.without_repeats])
 def test_empty_tables_give_empty_results(spark, documents, run):
     assert run(documents([None]).where("doc_id < 0")).count() == 0
