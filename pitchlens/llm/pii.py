@@ -1,10 +1,10 @@
 """Personal data in texts: well-formed identifiers, and others found by the company they keep.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised
-by their form. They then serve as seeds: the word before an identifier is its
-context, contexts are scored by the share of trusted identifiers that follow
-them, identifiers by their best context, and so on in turns. Unseen
-identifiers that follow a context of high score are reported as `learned`.
+by their form. They then serve as seeds: the two words before an identifier and
+the one after are its context, and a context is trusted once nearly all of its
+identifiers are seeds or also stand in contexts trusted before it. Unseen
+identifiers in a trusted context are reported as `learned`.
 
 All of it is Spark expressions and joins. Null texts are scanned as empty ones.
 Rows that repeat a document get the same result each.
@@ -30,7 +30,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Identifiers of no known form: words of six or more letters, digits and hyphens, with a digit among them.
 IDENTIFIER = r"(?<![^\x20\x09-\x0D(\"':])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+(?![^\x20\x09-\x0D.,;:)\"'])"
 
-#: How many characters before an identifier are searched for its context.
+#: How many characters before an identifier, and after it, are searched for its context.
 CONTEXT_REACH = 60
 
 
@@ -60,7 +60,8 @@ def known_spans(body: Column) -> list[Column]:
 def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds `mentions`: (kind, start, end, value, context) of every identifier, known or not.
 
-    The context is the word before, in lower case without marks; null if there is none.
+    The context is the two words before and the one after, in lower case without
+    marks, as far as the text has them; null if there is no word before.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     raw = [*known_spans(body), matches(body, IDENTIFIER)]
@@ -71,9 +72,11 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     def in_context(kind: int) -> Callable[[Column], Column]:
         def of(s: Column) -> Column:
             before = F.substring(body, F.greatest(s["start"] - CONTEXT_REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_REACH)))
-            word = F.lower(F.regexp_extract(before, r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
+            after = F.substring(body, s["end"] + 1, F.lit(CONTEXT_REACH))
+            words = F.regexp_replace(F.regexp_extract(before, r"((?:[\p{L}\p{N}]++[^\p{L}\p{N}]++)?[\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1), r"[^\p{L}\p{N}]+", " ")
+            context = F.when(words != "", F.lower(F.concat(words, F.lit(" _ "), F.regexp_extract(after, r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]++)", 1))))
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-                            F.nullif(word, F.lit("")).alias("context"))
+                            context.alias("context"))
         return of
 
     every = F.concat(*(F.transform(f"_{kind}", in_context(kind)) for kind in range(5)))
@@ -81,22 +84,34 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def trusted_contexts(pairs: DataFrame, rounds: int = 3, least_score: float = 0.8, least_seeds: int = 5) -> DataFrame:
-    """Contexts (column `context`) that nearly always come before personal data.
+    """Contexts (column `context`) that nearly always hold personal data.
 
-    `pairs` has columns context, value and seed. Each round scores a context
-    by the mean score of its identifiers, with two counter-examples added, and
-    an identifier by its best context; seeds keep score 1.
+    `pairs` has columns context, value and seed. A context's trust is the mean
+    score of its identifiers, with two counter-examples added. Seeds have score
+    1, others the trust of the best context that was trusted in an earlier
+    round, or 0. A context is scored no more once it is trusted, so that none
+    gains from the trust it gave, be it directly or by way of others.
     """
     edges = pairs.where(F.col("context").isNotNull()).groupBy("context", "value").agg(F.max("seed").alias("seed"))
     edges = materialised(edges.withColumn("score", F.col("seed").cast("double")), "identifier-contexts")
+
+    def passing(edges: DataFrame) -> DataFrame:
+        scored = edges.groupBy("context").agg((F.sum("score") / (F.count("*") + 2)).alias("trust"), F.sum(F.col("seed").cast("long")).alias("seeds"))
+        return materialised(scored.where((F.col("trust") >= least_score) & (F.col("seeds") >= least_seeds)).select("context", "trust"), "trusted-contexts")
+
+    new = passing(edges)
+    trusted = new
     for _ in range(rounds):
-        contexts = edges.groupBy("context").agg((F.sum("score") / (F.count("*") + 2)).alias("trust"), F.sum(F.col("seed").cast("long")).alias("seeds"))
-        values = edges.join(contexts, "context").groupBy("value").agg(F.max("trust").alias("trust"))
+        if new.isEmpty():
+            break
+        values = edges.where(~F.col("seed")).join(new, "context").groupBy("value").agg(F.max("trust").alias("trust"))
         edges = materialised(
-            edges.join(values, "value").select("context", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")).alias("score")),
+            edges.join(new, "context", "left_anti").join(values, "value", "left")
+            .select("context", "value", "seed", F.greatest("score", "trust").alias("score")),
             "identifier-contexts")
-    scored = edges.groupBy("context").agg((F.sum("score") / (F.count("*") + 2)).alias("trust"), F.sum(F.col("seed").cast("long")).alias("seeds"))
-    return scored.where((F.col("trust") >= least_score) & (F.col("seeds") >= least_seeds)).select("context")
+        new = passing(edges)
+        trusted = trusted.unionByName(new)
+    return trusted.select("context")
 
 
 def text_key(text: Column) -> Column:

@@ -99,6 +99,22 @@ def test_contexts_of_known_data_reveal_unseen_identifiers(spark, documents):
     assert by_id[0] == "please contact <email> today" and by_id[30] == "please contact <learned> today" and by_id[31] == texts[31]
 
 
+def test_contexts_are_trusted_by_what_others_say_of_their_identifiers(spark, documents):
+    def learned(texts):
+        rows = pii.personal_data_report(documents(texts)).where("spans like '%learned%'").collect()
+        return {texts[r.doc_id] for r in rows}
+
+    mail, code = (lambda n: f"user{n}@mail.example"), (lambda n: f"KX-{10_000 + n}")  # both made up for the test
+    half = [f"please contact {v(n)} today" for n in range(40) for v in (mail, code)]
+    assert learned(half) == set()
+    assert learned(half + [f"then write to {v(n)} again" for n in range(40) for v in (mail, code)]) == set()
+    assert learned([f"please contact {mail(n)} today" for n in range(40)] + ["we contact KX-10000 often"]) == set()
+    clear = [f"please contact {mail(n)} today" for n in range(200)] + [f"please contact {code(n)} today" for n in range(24)]
+    other = [f"then write to {mail(n)} again" for n in range(10)]
+    helped = [f"then write to {code(n)} again" for n in range(25)]
+    assert learned(clear + other + helped) == {*clear[200:], *helped}
+
+
 def test_repeated_passages_equal_plain_windows(spark, documents):
     rng = random.Random(5)
     word = lambda: f"w{rng.randint(0, 3000)}"
