@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pitchlens.llm.components import connected_components
+from pitchlens.llm.pii import text_key
 from pitchlens.session import materialised
 
 BITS = 64
@@ -78,6 +79,21 @@ def links(prints: DataFrame, max_distance: int, segments: int = 2) -> DataFrame:
     return probes.join(table, ["segment", "value"]).where((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Rows of doc_id and text with `fingerprint`, `key` (a digest of the text), `root` and `component_id`.
+
+    The root is the smallest fingerprint that can be reached over links, and
+    tells groups apart whatever their ids are.
+    """
+    own = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), text_key(F.col("text")).alias("key"))
+    own = materialised(own, "fingerprints")
+    first = materialised(own.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-groups")
+    roots = connected_components(links(first, max_distance).select(F.col("a").alias("u"), F.col("b").alias("v")).distinct())
+    rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return own.join(rooted.select("fingerprint", "root").join(named, "root"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, `fingerprint` (16 hex digits) and `component_id`.
@@ -85,23 +101,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     The component is named by the smallest id that can be reached over links,
     the document's own included.
     """
-    own = docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fingerprint"))
-    own = materialised(own, "fingerprints")
-    first = materialised(own.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-groups")
-    found = links(first.where(F.col("node").isNotNull()), max_distance)
-    edges = (
-        found.join(first.select(F.col("fingerprint").alias("a"), F.col("node").alias("u")), "a")
-        .join(first.select(F.col("fingerprint").alias("b"), F.col("node").alias("v")), "b")
-        .where("u != v").select("u", "v").distinct()
-    )
-    roots = connected_components(edges)
-    named = first.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return own.join(named, "fingerprint").select(
-        F.col("doc_id").alias(doc_id), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    found = _grouped(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words, max_distance)
+    return found.select(F.col("doc_id").alias(doc_id), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The documents whose id names their near-duplicate group, each once, with all columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each near-duplicate group, with all columns: that of the smallest id, or one without an id if none has any."""
+    found = _grouped(docs.select("doc_id", "text"), shingle_words, max_distance)
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("_id"), F.col("kept.key").alias("_key"))
+    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)

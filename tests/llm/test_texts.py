@@ -44,6 +44,20 @@ def test_near_duplicate_groups_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_one_of_each_group_is_kept_whatever_the_ids(spark, documents):
+    rng = random.Random(8)
+    distance = lambda a, b: (simhash.fingerprint_of(a, 3) ^ simhash.fingerprint_of(b, 3)).bit_count()
+    text = lambda: " ".join(f"w{rng.randint(0, 3000)}" for _ in range(300))
+    edited = lambda t: " ".join("new" + w if n == at else w for at in [rng.randrange(300)] for n, w in enumerate(t.split(" ")))
+    chains = ((a, b, edited(b)) for _ in iter(int, 1) for a in [text()] for b in [edited(a)])
+    left, bridge, right = next(c for c in chains if distance(*c[:2]) <= 3 and distance(*c[1:]) <= 3 and distance(c[0], c[2]) > 3)
+    alone, first, second = text(), text(), text()
+    texts, ids = [left, bridge, right, alone, alone, first, second, second], [1, None, 2, None, None, 3, 3, 3]
+    rows = documents(texts).withColumn("doc_id", F.element_at(F.array(*map(F.lit, ids)), F.col("doc_id").cast("int") + 1).cast("long"))
+    kept = simhash.keep_one_of_each_group(rows).collect()
+    assert sorted(r.text for r in kept) == sorted([left, alone, first, second])
+
+
 # Credentials and personal data below are invented.
 FORMS = ["password", "TOKEN", "=", ": ", "'", '"', " ", "AKIA", "ABCDEF0123456789ZZ", "0a9f" * 7, "@", "a.b", "x.com", ".", "1", "456",
          "192.168.0.1", "+1 (", "4111 1111 1111 1111", "-", "é", "😀", "\n", "api_key", "255.", "0001.", "_"]
