@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pitchlens.llm import bpe, credentials, licences, mixing, neighbours, pii, quality, simhash, substrings, topk
+from pitchlens.llm import bpe, codes, credentials, importance, licences, lines, mixing, neighbours, pii, quality, simhash, substrings, topk
+from pitchlens.session import materialised
 
 #: Every so many vectors one is searched for.
 QUERY_STEP = 100
@@ -83,3 +85,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors of highest inner product with every hundredth one."""
     return topk.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code and error, the error of all vectors of its label, and a digest of the codebooks."""
+    coded, codebooks = codes.compressed(_table(spark, folder, "embeddings"))
+    coded = materialised(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that ten or more documents have."""
+    docs = _table(spark, folder, "documents")
+    index = lines.add_documents(lines.empty_index(spark), docs)
+    return lines.without_common_lines(index, docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    return importance.importance_draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
