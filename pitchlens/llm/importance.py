@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pitchlens.llm.ranks import numbered
+from pitchlens.session import materialised
 
 BUCKETS = 10_000
 
@@ -197,6 +198,7 @@ def importance_draw(docs: DataFrame, target: DataFrame, percent: int = 5, least_
     digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + 0.5) / 4294967296.0
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))).withColumn("long_enough", F.col("n_words") >= least_words)
+    scored = materialised(scored, "weighed-documents")  # dealing rows into ranges reads them twice
     ranked = numbered(scored, F.col("long_enough").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last(), F.col("weight"), F.col("n_features"), name="place")
-    drawn = percent * ranked.where("long_enough").count() // 100
+    drawn = percent * scored.where("long_enough").count() // 100
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(F.col("place") <= drawn, F.col("place")).alias("rank"))
