@@ -42,7 +42,7 @@ class CellMemo:
     def __init__(self, codebook: np.ndarray):
         self.codebook = codebook
         spread = float(codebook.std(axis=0).mean()) if len(codebook) else 0.0
-        self.shift = max(0, int(np.log2(max(spread, 1.0))))  # a cell is 2**shift wide
+        self.shift = max(0, int(np.log2(max(spread / 2, 1.0))))  # a cell is 2**shift wide
         self.cells: dict[bytes, int] = {}
         self.useful = np.zeros((0, len(codebook)), bool)
 
