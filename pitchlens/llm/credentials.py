@@ -13,9 +13,11 @@ All of it is Spark expressions. Null texts are scanned as empty ones.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitchlens.llm.spans import joined, matches, of_kind, overlaps_any
+from pitchlens.llm.spans import joined, matches, of_kind, once, outside, with_next
 
 KINDS = ["assign", "access", "hex", "entropy"]
 
@@ -39,26 +41,33 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of an ASCII string.
 
     The entropy of a window of w characters is log2(w) - sum(n * log2(n)) / w
-    over its counts n. Only the terms of the entering and the leaving
-    character change from one window to the next.
+    over its counts n. From one window to the next only the counts of the
+    character that leaves and the one that enters change, by one each. Long
+    strings are cut into pieces that overlap by a window.
     """
-    term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-    codes = F.filter(codes, lambda c: c > 0)
-    steps = F.transform(codes, lambda c, i: F.struct(
-        c.alias("enters"), F.when(i >= window, F.ascii(F.substring(value, i - window + 1, F.lit(1)))).otherwise(0).alias("leaves"), i.alias("at")))
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+    piece = 256
+    cut = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{piece}}}"), F.lit(0))
+    pieces = with_next(cut, lambda a, b: F.concat(a, F.coalesce(F.substring(b, 1, window - 1), F.lit(""))))
+    # What one more of a character adds to the sum, by how many there are of it.
+    terms = [n * log2(n) if n else 0.0 for n in range(window + 1)]
+    more = F.array(*(F.lit(b - a) for a, b in zip(terms, terms[1:])))
+    added = lambda text, c: more[F.length(text) - F.length(F.replace(text, c, F.lit("")))]
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+
+    def least(text: Column) -> Column:
+        # The characters that stay in the window, with the one that leaves before them and the one that enters after.
+        moves = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.struct(
+            i.alias("i"), F.substring(text, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1))).alias("stay"),
+            F.when(i > window, F.substring(text, i - window, F.lit(1))).alias("leaves"), F.substring(text, i, F.lit(1)).alias("enters")))
+
+        def step(s: Column, m: Column) -> Column:
+            total = s["sum"] - F.when(m["i"] > window, added(m["stay"], m["leaves"])).otherwise(0.0) + added(m["stay"], m["enters"])
+            return F.struct(total.alias("sum"), F.when(m["i"] >= window, total).alias("full"))
 
-    def step(s: Column, x: Column) -> Column:
-        out = F.element_at(s["counts"], x["leaves"] + 1)
-        left = F.when(x["leaves"] > 0, term(out - 1) - term(out)).otherwise(0.0)
-        before = F.element_at(s["counts"], x["enters"] + 1) - (x["leaves"] == x["enters"]).cast("int")
-        total = s["sum"] + left + term(before + 1) - term(before)
-        counts = F.transform(s["counts"], lambda n, code: n + (code == x["enters"]).cast("int") - ((code == x["leaves"]) & (code > 0)).cast("int"))
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(x["at"] >= window - 1, F.least(s["least"], total)).otherwise(s["least"]).alias("least"))
+        return F.aggregate(moves, start, lambda s, m: once(step(s, m), lambda t: F.struct(
+            t["sum"].alias("sum"), F.least(s["least"], t["full"]).alias("least"))), lambda s: s["least"])
 
-    return F.aggregate(steps, start, step, lambda s: F.log2(F.lit(window)) - s["least"] / window)
+    return F.log2(F.lit(window)) - F.array_min(F.transform(pieces, least)) / window
 
 
 def is_random(value: Column) -> Column:
@@ -88,7 +97,7 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     known = F.concat(of_kind(F.col("_assign"), 0), of_kind(F.col("_access"), 1), of_kind(F.col("_hex"), 2))
     found = found.withColumn("known", F.array_sort(known))
-    random = F.filter("_candidates", lambda s: ~overlaps_any(s, F.col("known")) & is_random(s["value"]))
+    random = F.filter(outside(F.col("_candidates"), F.concat("_assign", "_access", "_hex"), partly=True), lambda s: is_random(s["value"]))
     return found.withColumn("secrets", F.array_sort(F.concat("known", of_kind(random, 3)))).drop("_assign", "_access", "_hex", "_candidates")
 
 

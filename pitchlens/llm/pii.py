@@ -12,11 +12,9 @@ Rows that repeat a document get the same result each.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pitchlens.llm.spans import joined, matches, overlaps_any
+from pitchlens.llm.spans import joined, matches, outside, replaced
 from pitchlens.session import materialised
 
 KINDS = ["email", "ip", "card", "phone", "learned"]
@@ -24,14 +22,13 @@ KINDS = ["email", "ip", "card", "phone", "learned"]
 # Written so that a long run is tried once, from its beginning or from the last match's end.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,}+"  # shorter runs fail anyway
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Identifiers of no known form: words of six or more letters, digits and hyphens, with a digit among them.
 IDENTIFIER = r"(?<![^\x20\x09-\x0D(\"':])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+(?![^\x20\x09-\x0D.,;:)\"'])"
 
-#: How many characters before an identifier, and after it, are searched for its context.
-CONTEXT_REACH = 60
+_WORD, _MARKS = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]"
 
 
 def _digits(value: Column) -> Column:
@@ -45,15 +42,23 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda a, d: a + d) % 10 == 0
 
 
+def context_of(before: Column, after: Column) -> Column:
+    """The last two words of the text before an identifier and the first after it, in lower case; null if none is before."""
+    # Read backwards, the words come first, however long the text is.
+    words = F.regexp_extract(F.reverse(before), rf"^{_MARKS}*+({_WORD}(?:{_MARKS}++{_WORD})?)", 1)
+    words = F.reverse(F.regexp_replace(words, rf"{_MARKS}+", " "))
+    return F.when(words != "", F.lower(F.concat(words, F.lit(" _ "), F.regexp_extract(after, rf"^{_MARKS}*+({_WORD})", 1))))
+
+
 def known_spans(body: Column) -> list[Column]:
-    """Spans of well-formed identifiers, one array for each of the first four KINDS."""
+    """Spans of well-formed identifiers with their contexts, one array for each of the first four KINDS."""
     is_ip = lambda s: F.forall(F.split(s["value"], r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike("^([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     is_card = lambda s: F.length(_digits(s["value"])).between(16, 19) & passes_luhn(_digits(s["value"]))
     return [
-        matches(body, EMAIL),
-        F.filter(matches(body, IP), is_ip),
-        F.filter(matches(body, CARD), is_card),
-        F.filter(matches(body, PHONE), lambda s: F.length(_digits(s["value"])).between(8, 15)),
+        matches(body, EMAIL, context_of),
+        F.filter(matches(body, IP, context_of), is_ip),
+        F.filter(matches(body, CARD, context_of), is_card),
+        F.filter(matches(body, PHONE, context_of), lambda s: F.length(_digits(s["value"])).between(8, 15)),
     ]
 
 
@@ -61,36 +66,29 @@ def mentions(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds `mentions`: (kind, start, end, value, context) of every identifier, known or not.
 
     The context is the two words before and the one after, in lower case without
-    marks, as far as the text has them; null if there is no word before.
+    marks, as far as they lie between this identifier and others of its form;
+    null if there is no word before.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    raw = [*known_spans(body), matches(body, IDENTIFIER)]
+    raw = [*known_spans(body), matches(body, IDENTIFIER, context_of)]
     found = docs.select("*", *(spans.alias(f"_{kind}") for kind, spans in enumerate(raw)))
-    known = F.concat(*(f"_{kind}" for kind in range(4)))
-    found = found.withColumn("_4", F.filter("_4", lambda s: ~overlaps_any(s, known)))
-
-    def in_context(kind: int) -> Callable[[Column], Column]:
-        def of(s: Column) -> Column:
-            before = F.substring(body, F.greatest(s["start"] - CONTEXT_REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_REACH)))
-            after = F.substring(body, s["end"] + 1, F.lit(CONTEXT_REACH))
-            words = F.regexp_replace(F.regexp_extract(before, r"((?:[\p{L}\p{N}]++[^\p{L}\p{N}]++)?[\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1), r"[^\p{L}\p{N}]+", " ")
-            context = F.when(words != "", F.lower(F.concat(words, F.lit(" _ "), F.regexp_extract(after, r"^[^\p{L}\p{N}]*+([\p{L}\p{N}]++)", 1))))
-            return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-                            context.alias("context"))
-        return of
-
-    every = F.concat(*(F.transform(f"_{kind}", in_context(kind)) for kind in range(5)))
+    found = found.withColumn("_4", outside(F.col("_4"), F.concat(*(f"_{kind}" for kind in range(4)))))
+    mention = lambda s, kind: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+                                       s["value"].alias("value"), s["context"].alias("context"))
+    of_kind = lambda kind: F.transform(f"_{kind}", lambda s: mention(s, kind))
+    every = F.concat(*map(of_kind, range(5)))
     return found.withColumn("mentions", every).drop(*(f"_{kind}" for kind in range(5)))
 
 
-def trusted_contexts(pairs: DataFrame, rounds: int = 3, least_score: float = 0.8, least_seeds: int = 5) -> DataFrame:
+def trusted_contexts(pairs: DataFrame, least_score: float = 0.8, least_seeds: int = 5) -> DataFrame:
     """Contexts (column `context`) that nearly always hold personal data.
 
     `pairs` has columns context, value and seed. A context's trust is the mean
     score of its identifiers, with two counter-examples added. Seeds have score
     1, others the trust of the best context that was trusted in an earlier
     round, or 0. A context is scored no more once it is trusted, so that none
-    gains from the trust it gave, be it directly or by way of others.
+    gains from the trust it gave, be it directly or by way of others. The
+    rounds end when one finds no new context.
     """
     edges = pairs.where(F.col("context").isNotNull()).groupBy("context", "value").agg(F.max("seed").alias("seed"))
     edges = materialised(edges.withColumn("score", F.col("seed").cast("double")), "identifier-contexts")
@@ -101,9 +99,7 @@ def trusted_contexts(pairs: DataFrame, rounds: int = 3, least_score: float = 0.8
 
     new = passing(edges)
     trusted = new
-    for _ in range(rounds):
-        if new.isEmpty():
-            break
+    while not new.isEmpty():
         values = edges.where(~F.col("seed")).join(new, "context").groupBy("value").agg(F.max("trust").alias("trust"))
         edges = materialised(
             edges.join(new, "context", "left_anti").join(values, "value", "left")
@@ -158,15 +154,6 @@ def masked(docs: DataFrame) -> DataFrame:
     found = found.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("found").alias("_spans"))
     text, names = F.col("text"), F.array(*(F.lit(f"<{k}>") for k in KINDS))
     in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.concat(state["parts"], F.array(before, F.element_at(names, s["kind"] + 1)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
-
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    new = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate(in_order, start, step, rest)).alias("text")
+    new = F.when(F.col("_spans").isNull(), text).otherwise(replaced(text, in_order, lambda s: F.element_at(names, s["kind"] + 1))).alias("text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key(text).eqNullSafe(F.col("_key"))
     return docs.join(found, same, "left").select(*(new if c == "text" else F.col(c) for c in docs.columns))
