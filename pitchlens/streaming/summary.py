@@ -7,8 +7,9 @@ on that (pitcher, game)'s rows, so each micro-batch:
 
 1. lands its rows (one folder per batch id, overwritten on replay);
 2. finds the (pitcher, game) pairs it touches in the report's scope;
-3. recomputes the detail of those games from all landed rows of their
-   dates (partition pruning keeps this to the touched dates);
+3. recomputes the detail of those games from all their landed rows, found
+   by the dates they were ever delivered under (a correction can move a
+   pitch to another date; partition pruning leaves out all other dates);
 4. rewrites the detail state of the touched pitchers (old detail minus the
    touched games, plus the new detail) and their summary state, both
    partitioned by pitcher;
@@ -32,6 +33,7 @@ from pitchlens.operators.joins import broadcast_if_small, restrict_to_roster
 from pitchlens.plans.first_pitch import first_pitch_detail, summary_from_detail
 from pitchlens.sources.tables import in_date_range, regular_season
 from pitchlens.streaming.state import live, read_state, replace_partitions, with_tombstones
+from pitchlens.streaming.upsert import dates_of_games
 
 DETAIL_STATE = T.StructType(
     [
@@ -77,11 +79,11 @@ def apply_batch(spark: SparkSession, state: SummaryState, batch: DataFrame, batc
 
     in_scope = restrict_to_roster(regular_season(batch).where(in_date_range(start, end)), roster)
     games = in_scope.select("pitcher", "game_pk", "game_date").distinct()
-    dates = broadcast_if_small(games.select("game_date").distinct())
     pitchers = broadcast_if_small(games.select("pitcher").distinct())
     game_keys = games.select("pitcher", "game_pk")
 
     landed = read_state(spark, state.landed, LANDED).drop("batch")
+    dates = broadcast_if_small(dates_of_games(landed, games, ["pitcher", "game_pk"]))
     rows = landed.join(dates, "game_date", "left_semi").join(game_keys, ["pitcher", "game_pk"], "left_semi")
     new_detail = first_pitch_detail(rows, roster, codes, start, end).select(*DETAIL_STATE.fieldNames())
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlens import schema as S
@@ -15,6 +17,8 @@ from pitchlens.streaming import extracts as sx
 from pitchlens.streaming import summary as ss
 from pitchlens.streaming import upsert as su
 
+from support import pitches_frame
+
 
 def _split(spark, df, parts: int, seed: int) -> str:
     """Write `df` as `parts` files in a shuffled order (one file per micro-batch)."""
@@ -92,3 +96,53 @@ def test_late_lower_attempt_replaces_window_rows(spark, data_root):
     quarantined = sx.read_quarantined(spark, sx.IngestState(root)).drop("body")
     listing = ex.quarantine(extracts).select("fetch_id", "pitcher", "attempt", "reason", "recovered")
     assert quarantined.exceptAll(listing).count() == 0 and listing.exceptAll(quarantined).count() == 0
+
+
+def _game(spark, date, delivered, **changes):
+    """Three plate appearances of a start, all at 0-0; made up for the test."""
+    base = {"pitcher": 1, "game_pk": 10, "game_type": "R", "inning": 1, "inning_topbot": "Top", "pitch_number": 1, "balls": 0, "strikes": 0,
+            "pitch_type": "FF", "pitch_name": "Fastball", "game_date": dt.date(2026, 5, date), "ingested_at": dt.datetime(2026, 5, delivered)}
+    return [base | {"at_bat_number": n} | changes for n in ([changes["at_bat_number"]] if changes else [1, 2, 3])]
+
+
+@pytest.mark.parametrize("correction_first", [False, True])
+def test_corrected_game_date_moves_the_pitch(spark, correction_first):
+    game = pitches_frame(spark, _game(spark, 4, 5))
+    other = pitches_frame(spark, [r | {"game_pk": 11} for r in _game(spark, 4, 5)])
+    fixed = pitches_frame(spark, _game(spark, 6, 9, at_bat_number=2))
+    roster = spark.createDataFrame([("A", 1)], "name string, pitcher long")
+    codes = spark.createDataFrame([("FF", "4-Seam")], "code string, name string")
+    batches = [other, fixed, game] if correction_first else [other, game, fixed]
+    table, state = fresh_folder(spark, "t-dates"), ss.SummaryState(fresh_folder(spark, "t-dates-summary"))
+    for n, batch in enumerate(batches):
+        su.merge_pitches(spark, table, batch)
+        ss.apply_batch(spark, state, batch, n, roster, codes)
+    every = other.unionByName(game).unionByName(fixed)
+    clean = sorted((r.game_pk, r.at_bat_number, r.game_date.day) for r in su.read_clean(spark, table).collect())
+    assert clean == [(10, 1, 4), (10, 2, 6), (10, 3, 4), (11, 1, 4), (11, 2, 4), (11, 3, 4)]
+    cols = ["bucket", "pitch_name", "count", "pct"]
+    want = first_pitch_summary(every, roster, codes).toPandas()
+    assert want["count"].sum() == 6
+    assert _sorted(ss.read_summary_state(spark, state).toPandas(), cols) == _sorted(want, cols)
+
+
+def test_a_date_that_loses_its_last_pitch_is_emptied(spark):
+    table = fresh_folder(spark, "t-last")
+    su.merge_pitches(spark, table, pitches_frame(spark, _game(spark, 4, 5, at_bat_number=2)))
+    su.merge_pitches(spark, table, pitches_frame(spark, _game(spark, 6, 9, at_bat_number=2)))
+    assert [r.game_date.day for r in su.read_clean(spark, table).collect()] == [6]
+
+
+def test_one_of_two_attempts_with_the_same_number_is_used(spark):
+    day, body = dt.date(2026, 5, 4), "pitcher,game_pk\n1,{}\n"
+    rows = [(7, 1, day, day, 1, None, body.format(7)), (5, 1, day, day, 1, None, body.format(5)), (6, 1, day, day, 1, None, '"cut'),
+            (9, 2, day, day, 2, None, body.format(9)), (8, 2, day, day, 2, None, "")]
+    extracts = spark.createDataFrame(rows, S.PITCH_EXTRACTS)
+    expected = {(6, True), (8, True)}
+    assert sorted(r.game_pk for r in ex.tolerant_ingest(extracts).collect()) == [5, 9]
+    assert {(r.fetch_id, r.recovered) for r in ex.quarantine(extracts).collect()} == expected
+    state = sx.IngestState(fresh_folder(spark, "t-ties"))
+    for n, fetch in enumerate([7, 6, 5, 9, 8, 8]):  # the last is delivered again under the same batch
+        sx.apply_batch(spark, state, extracts.where(f"fetch_id = {fetch}"), min(n, 4))
+    assert sorted(r.game_pk for r in sx.read_ingested(spark, state).collect()) == [5, 9]
+    assert sorted((r.fetch_id, r.recovered) for r in sx.read_quarantined(spark, state).collect()) == sorted(expected)
