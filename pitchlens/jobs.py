@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens import schema as S
-from pitchlens.plans import audits, estimates, first_pitch, learning, mixes, refresh, steps
+from pitchlens.plans import (
+    audits, estimates, first_pitch, learning, mixes, pregame, reconciliation, refresh, spellings, steps, tendencies,
+)
 from pitchlens.session import fresh_folder
 from pitchlens.sources import extracts, sinks
 from pitchlens.sources import tables as tb
@@ -113,11 +115,11 @@ def first_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pitch_mix_count(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.pitch_mix_count(first_pitch_detail(spark, folder))
+    return steps.pitch_mix_count(first_pitch.first_pitch_detail(*_report_tables(spark, folder)))
 
 
 def bucket_share(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.bucket_share(first_pitch_detail(spark, folder))
+    return steps.bucket_share(first_pitch.first_pitch_detail(*_report_tables(spark, folder)))
 
 
 def ordered_outputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +356,15 @@ def streaming_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stream_extracts.read_ingested(spark, stream_extracts.IngestState(root))
 
 
+def streaming_extract_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable extracts kept aside while extracts land, and which of them another attempt made good."""
+    root = fresh_folder(spark, "stream-extracts")
+    q = stream_extracts.stream_extract_ingest(spark, folder, root, fresh_folder(spark, "stream"),
+                                              file_glob="pitch_extracts.parquet")
+    q.awaitTermination()
+    return stream_extracts.read_quarantined(spark, stream_extracts.IngestState(root)).drop("body")
+
+
 # -- estimates and models ------------------------------------------------------------
 
 def approx_league_pitch_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,3 +405,31 @@ def first_pitch_strike_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def predictability_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return mixes.predictability_ranking(*_clean_report_tables(spark, folder))
+
+
+# -- tendencies and earlier reports ---------------------------------------------------
+
+def merge_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier detail outputs with every pitcher's spellings joined, written as one output per name."""
+    return spellings.write_merged_spellings(spark, tb.read_detail_archive(spark, folder), tb.read_roster(spark, folder),
+                                            fresh_folder(spark, "outputs"))
+
+
+def extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.extract_reconciliation(tb.read_pitches(spark, folder), tb.read_extracts(spark, folder))
+
+
+def pregame_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return pregame.pregame_reports(*_report_tables(spark, folder))
+
+
+def pitch_mix_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return tendencies.pitch_mix_phases(*_report_tables(spark, folder))
+
+
+def pooled_first_pitch_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return tendencies.pooled_first_pitch_shares(*_report_tables(spark, folder))
+
+
+def frequent_pitch_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return tendencies.frequent_pitch_patterns(*_report_tables(spark, folder))

@@ -77,14 +77,16 @@ def season_report(spark: SparkSession, pitches: DataFrame, roster: DataFrame, co
     `no_first_pitches` or `written`) and how many detail rows and named
     pitches its outputs in the folder hold.
     """
-    season_run(spark, pitches, roster, codes, out_root, start, end)
+    detail, _ = write_report(spark, first_pitch_detail(pitches, roster, codes, start, end), out_root)
+    written = broadcast_if_small(detail.select("name").distinct())
     starts = (F.col("game_type") == S.REGULAR_SEASON) & (F.col("inning") == 1)
     seen = (
         pitches.where(in_date_range(start, end)).groupBy("pitcher")
         .agg(F.max(F.coalesce(starts, F.lit(False))).alias("has_start"))
     )
-    rows = read_detail(spark, detail_root(out_root)).groupBy("name").agg(F.count(F.lit(1)).alias("detail_rows"))
-    named = read_summary(spark, summary_root(out_root)).groupBy("name").agg(F.sum("count").alias("named_rows"))
+    # The folder may also hold outputs of earlier runs.
+    rows = read_detail(spark, detail_root(out_root)).join(written, "name", "left_semi").groupBy("name").agg(F.count(F.lit(1)).alias("detail_rows"))
+    named = read_summary(spark, summary_root(out_root)).join(written, "name", "left_semi").groupBy("name").agg(F.sum("count").alias("named_rows"))
     outcome = (
         F.when(F.col("has_start").isNull(), "no_pitches").when(~F.col("has_start"), "no_starts")
         .when(F.coalesce("detail_rows", F.lit(0)) == 0, "no_first_pitches").otherwise("written")
