@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from pitchlens.llm.ranks import sum_before
 from pitchlens.session import materialised
 
 GOLDEN = (5 ** 0.5 - 1) / 2
@@ -83,7 +84,7 @@ def slots(sources: DataFrame) -> DataFrame:
     )
     parts = parts.withColumn("cell", F.explode(F.sequence(cell(F.col("from")), cell(F.col("to")))))
     owner = points.join(parts, "cell").where((F.col("point") >= F.col("from")) & (F.col("point") < F.col("to")))
-    return owner.select("slot", "source_no", (F.row_number().over(W.partitionBy("source_no").orderBy("slot")) - 1).alias("rank"))
+    return sum_before(owner.select("slot", "source_no"), "source_no", "slot", F.lit(1), "rank")
 
 
 def block_passes(sources: DataFrame) -> DataFrame:
@@ -99,9 +100,8 @@ def block_passes(sources: DataFrame) -> DataFrame:
     every = sources.select("source_no", "source_size", "block_words", F.explode(F.sequence(F.lit(0).cast("long"), blocks)).alias("block"))
     passes = F.coalesce("passes", F.lit(0))
     size = F.least("block_words", F.col("source_size") - F.col("block") * F.col("block_words"))
-    earlier = W.partitionBy("source_no").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
-    return every.join(taken, ["source_no", "block"], "left").select(
-        "source_no", "block", passes.alias("passes"), F.coalesce(F.sum(passes * size).over(earlier), F.lit(0)).alias("before"))
+    blocks = materialised(every.join(taken, ["source_no", "block"], "left").select("source_no", "block", passes.alias("passes"), size.alias("size")), "mix-passes")
+    return sum_before(blocks, "source_no", "block", F.col("passes") * F.col("size"), "before").select("source_no", "block", "passes", "before")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, seed: int = 7) -> DataFrame:

@@ -7,6 +7,20 @@ from pyspark.sql import Column, DataFrame, Window as W, functions as F
 from pitchlens.session import materialised
 
 
+def sum_before(rows: DataFrame, group: str, at: str, value: Column, name: str, part: int = 256) -> DataFrame:
+    """Adds to each row the sum of `value` over the rows of its group with a smaller whole number `at`.
+
+    Groups are cut into parts by `at`; a row's sum is that of the parts before
+    its own and of the earlier rows in it. The rows are read twice.
+    """
+    own = rows.withColumn("_value", value).withColumn("_part", F.floor(F.col(at) / part))
+    earlier = lambda window: F.coalesce(F.sum("_value").over(window.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    sizes = own.groupBy(group, "_part").agg(F.sum("_value").alias("_value"))
+    offsets = sizes.select(group, "_part", earlier(W.partitionBy(group).orderBy("_part")).alias("_offset"))
+    within = own.withColumn("_within", earlier(W.partitionBy(group, "_part").orderBy(at)))
+    return within.join(offsets, [group, "_part"]).withColumn(name, F.col("_offset") + F.col("_within")).drop("_value", "_part", "_offset", "_within")
+
+
 def numbered(rows: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     """The rows with their position, from 1, in an order that leaves no two different rows tied.
 

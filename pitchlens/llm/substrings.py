@@ -9,8 +9,10 @@ with the smallest id keeps the passage; others lose all words that such
 windows cover.
 
 Blocks and probes travel as packed arrays of hashes, a few bytes each, and a
-run that many documents of a task share travels once. Windows are compared by
-96 bits of two hashes.
+run that many documents of a task share travels once. What a task can tell about
+its own documents goes to them directly, so that the bucket of a common passage
+gets one entry for each task and not for each copy. Windows are compared by 96
+bits of two hashes.
 
 Null texts have no words. Ids must be unique but for repeated rows with equal
 text, which get equal results; a row with a null id neither loses words nor
@@ -34,7 +36,7 @@ WORDS_AT_ONCE, BUCKET_CHARS = 500_000, 8_000_000
 
 _KEY_BITS = 39
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
-_PACKED = "bucket long, done boolean, keys binary, docs binary, places binary"
+_PACKED = "bucket long, keys binary, docs binary, places binary"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _from_planes(packed: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint8).reshape(size, -1).T.copy().view(kind).ravel(), dtype=kind)
 
 
-def _dealt(bucket: np.ndarray, buckets: int, done: bool, keys: np.ndarray, docs: np.ndarray, places: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _dealt(bucket: np.ndarray, buckets: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Packed rows, one for each bucket. `keys` is a table of bytes, a row for each entry."""
     order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
     bucket = bucket[order]
@@ -89,10 +91,10 @@ def _dealt(bucket: np.ndarray, buckets: int, done: bool, keys: np.ndarray, docs:
     rows = []
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(bucket)]):
         own = order[a:b]
-        rows.append((int(bucket[a]), done, keys[own].tobytes(), _planes(docs[own]), None if places is None else _planes(places[own])))
+        rows.append((int(bucket[a]), keys[own].tobytes(), _planes(docs[own]), None if places is None else _planes(places[own])))
     if rows:
-        types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["bucket", "done", "keys", "docs", "places"])
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["bucket", "keys", "docs", "places"])
 
 
 def _bytes_of(x: np.ndarray, size: int) -> np.ndarray:
@@ -141,14 +143,13 @@ def _by_document(kind: type) -> Callable[[pa.Table], pa.Table]:
     return unpack
 
 
-def _entries(table: pa.Table, key_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's entries: whether done, keys as rows of bytes, documents and places (if any)."""
+def _entries(table: pa.Table, key_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bucket's entries: keys as rows of bytes, documents and places (if any)."""
     rows = table.to_pylist()
     docs = [_from_planes(r["docs"], np.int64) for r in rows]
-    done = np.repeat([r["done"] for r in rows], [len(d) for d in docs])
     keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint8).reshape(-1, key_size)
     places = [_from_planes(r["places"], np.int32) for r in rows if r["places"] is not None]
-    return done, keys, np.concatenate(docs), np.concatenate(places) if places else np.empty(0, np.int32)
+    return keys, np.concatenate(docs), np.concatenate(places) if places else np.empty(0, np.int32)
 
 
 def _wide(keys: np.ndarray) -> np.ndarray:
@@ -166,8 +167,12 @@ def _codes(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (h >> np.uint64(_KEY_BITS)) % np.uint64(buckets) << np.uint64(_KEY_BITS) | h & np.uint64((1 << _KEY_BITS) - 1)
 
 
-def _probe(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Blocks and runs of each text, by bucket. A key is followed by a bit that marks reference blocks."""
+def _probe(buckets: int, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks and runs of each text, by bucket. A key is followed by a bit that marks reference blocks.
+
+    Whole codes of runs that are known to be hits follow in buckets of their
+    own, one for each group of documents.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
@@ -189,27 +194,29 @@ def _probe(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             travels[stands] = True
             key = (code & np.uint64((1 << _KEY_BITS) - 1)) << np.uint64(1) | is_block.astype(np.uint64)
             bucket, docs = (code >> np.uint64(_KEY_BITS)).astype(np.int64), texts.ids[texts.doc[at]]
-            for done, own in ((False, travels), (True, local)):
-                yield from _dealt(bucket[own], buckets, done, _bytes_of(key[own], 5), docs[own], None)
+            yield from _dealt(bucket[travels], buckets, _bytes_of(key[travels], 5), docs[travels], None)
+            yield from _dealt(buckets + docs[local] % groups, buckets + groups, _bytes_of(code[local], 8), docs[local], None)
 
     return probe
 
 
-def _hits(groups: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _hits(buckets: int, groups: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """For each document of a bucket, the codes of runs that equal a block of another document."""
 
     def hits(key: tuple, table: pa.Table) -> pa.Table:
-        done, keys, docs, _ = _entries(table, 5)
+        bucket = key[0].as_py()
+        if bucket >= buckets:
+            code, docs, _ = _entries(table, 8)
+            return _by_group(docs, _wide(code), groups)
+        keys, docs, _ = _entries(table, 5)
         keys = _wide(keys)
-        code = np.uint64(key[0].as_py()) << np.uint64(_KEY_BITS) | keys >> np.uint64(1)
-        hit = done.copy()
-        own = np.flatnonzero(~done)
-        if len(own):
-            order = own[np.argsort(code[own], kind="stable")]
-            begin = np.flatnonzero(np.diff(code[order], prepend=~code[order[0]]))
-            shared = (np.bitwise_or.reduceat(keys[order] & np.uint64(1), begin) > 0) & (
-                np.minimum.reduceat(docs[order], begin) != np.maximum.reduceat(docs[order], begin))
-            hit[order] = np.repeat(shared, np.diff(begin, append=len(order)))
+        code = np.uint64(bucket) << np.uint64(_KEY_BITS) | keys >> np.uint64(1)
+        order = np.argsort(code, kind="stable")
+        begin = np.flatnonzero(np.diff(code[order], prepend=~code[order[0]]))
+        shared = (np.bitwise_or.reduceat(keys[order] & np.uint64(1), begin) > 0) & (
+            np.minimum.reduceat(docs[order], begin) != np.maximum.reduceat(docs[order], begin))
+        hit = np.zeros(len(docs), bool)
+        hit[order] = np.repeat(shared, np.diff(begin, append=len(order)))
         return _by_group(docs[hit], code[hit], groups)
 
     return hits
@@ -227,8 +234,8 @@ def _later(docs: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
     return later
 
 
-def _extend(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The windows around the hits of each text, by bucket."""
+def _extend(buckets: int, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows around the hits of each text, by bucket; those known to be repeats by group of documents, without keys."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches):
@@ -251,20 +258,20 @@ def _extend(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             later = _later(docs, first, second)
             keys = np.concatenate([_bytes_of(first, 8), _bytes_of(second, 4)], axis=1)
             bucket = ((first >> np.uint64(_KEY_BITS)) % np.uint64(buckets)).astype(np.int64)
-            for done, own in ((False, ~later), (True, later)):
-                yield from _dealt(bucket[own], buckets, done, keys[own], docs[own], places[own])
+            yield from _dealt(bucket[~later], buckets, keys[~later], docs[~later], places[~later])
+            yield from _dealt(buckets + docs[later] % groups, buckets + groups, keys[later, :0], docs[later], places[later])
 
     return extend
 
 
-def _repeats(groups: int) -> Callable[[pa.Table], pa.Table]:
+def _repeats(buckets: int, groups: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """For each document of a bucket, where windows begin that a smaller document has too."""
 
-    def repeats(table: pa.Table) -> pa.Table:
-        done, keys, docs, places = _entries(table, 12)
-        repeated = done.copy()
-        own = ~done
-        repeated[own] = _later(docs[own], _wide(keys[own, :8]), _wide(keys[own, 8:]))
+    def repeats(key: tuple, table: pa.Table) -> pa.Table:
+        keys, docs, places = _entries(table, 12)
+        if key[0].as_py() >= buckets:
+            return _by_group(docs, places, groups)
+        repeated = _later(docs, _wide(keys[:, :8]), _wide(keys[:, 8:]))
         return _by_group(docs[repeated], places[repeated], groups)
 
     return repeats
@@ -303,9 +310,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     groups = max(2 * spark.sparkContext.defaultParallelism, buckets // 16)
     packed = "group long, docs binary, values binary"
     per_document = lambda found, kind: found.groupBy("group").applyInArrow(_by_document(kind), "doc_id long, found binary").hint("shuffle_hash")
-    hits = named.mapInArrow(_probe(buckets), _PACKED).groupBy("bucket").applyInArrow(_hits(groups), packed)
-    windows = placed.join(per_document(hits, np.uint64), "doc_id", "left").mapInArrow(_extend(buckets), _PACKED)
-    repeats = windows.groupBy("bucket").applyInArrow(_repeats(groups), packed)
+    hits = named.mapInArrow(_probe(buckets, groups), _PACKED).groupBy("bucket").applyInArrow(_hits(buckets, groups), packed)
+    windows = placed.join(per_document(hits, np.uint64), "doc_id", "left").mapInArrow(_extend(buckets, groups), _PACKED)
+    repeats = windows.groupBy("bucket").applyInArrow(_repeats(buckets, groups), packed)
     out = "doc_id long, n_words long, n_removed long, kept string"
     unnamed = docs.where(F.col("doc_id").isNull()).withColumn("found", F.lit(None).cast("binary"))
     return placed.join(per_document(repeats, np.int32), "doc_id", "left").mapInArrow(_remove, out).unionByName(unnamed.mapInArrow(_remove, out))

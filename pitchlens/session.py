@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+#: Folders that materialised() made, one list for each open last_result_kept().
+_made: list[list[str]] = []
+
+
+@contextmanager
+def last_result_kept(spark: SparkSession) -> Iterator[None]:
+    """Deletes what materialised() writes inside, once all is done, except the last result.
+
+    If the work fails, everything stays.
+    """
+    own: list[str] = []
+    _made.append(own)
+    try:
+        yield
+    finally:
+        _made.remove(own)
+    for folder in own[:-1]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    if _made:
+        _made[-1].extend(own[-1:])
+
+
 def materialised(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of df, written once to the shared folder and read back.
 
@@ -39,6 +64,8 @@ def materialised(df: DataFrame, purpose: str) -> DataFrame:
     """
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    if _made:
+        _made[-1].append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
