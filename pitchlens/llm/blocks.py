@@ -3,6 +3,8 @@
 Queries and rows are dealt into blocks of bounded size and each pair of blocks
 meets in one task, which keeps the best rows of each query. Their merge then
 gives the result. Memory is bounded by two blocks, whatever the tables' sizes.
+Where there are several blocks of rows, one is searched first: what its k-th best
+row scores is a limit that all other blocks start with.
 """
 
 from __future__ import annotations
@@ -13,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
-#: Vectors in a block of rows and in a block of queries.
-ROW_BLOCK, QUERY_BLOCK = 8192, 4096
+from pitchlens.session import materialised
 
-#: Takes query ids and vectors, row ids and vectors, and k; gives positions of queries, ids of rows and scores.
-Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Components in a block of vectors, and the fewest vectors in a block of rows. Rows travel once for each block of queries, so blocks are large.
+BLOCK_SIZE, LEAST_ROWS = 1 << 22, 4096
+
+#: Takes query ids, vectors and limits (NaN for none), row ids and vectors, and k; gives positions of queries, ids of rows and scores.
+#: Rows that score worse than a query's limit may be left out.
+Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def is_complete(vector: Column) -> Column:
@@ -37,12 +42,14 @@ def best_matches(vectors: DataFrame, is_query: Column, kernel: Kernel, k: int, s
     """
     vectors = vectors.withColumn("dim", F.size("embedding"))
     queries = vectors.where(is_query).groupBy("vec_id", "dim").agg(F.min("embedding").alias("embedding"))
-    n_rows, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
-    row_blocks, query_blocks = -(-n_rows // ROW_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
+    n_rows, n_queries, dim = vectors.agg(F.count("*"), F.count_if(is_query), F.max("dim")).first()
+    most = max(1, BLOCK_SIZE // (dim or 1))
+    row_block = min(most, max(LEAST_ROWS, n_rows // (2 * vectors.sparkSession.sparkContext.defaultParallelism)))
+    row_blocks, query_blocks = -(-n_rows // row_block) or 1, -(-n_queries // most) or 1
     dealt = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
-    rows = vectors.withColumn("r", dealt(row_blocks)).withColumn("q", every(query_blocks))
-    queries = queries.withColumn("q", dealt(query_blocks)).withColumn("r", every(row_blocks))
+    rows = vectors.withColumn("r", dealt(row_blocks))
+    queries = queries.withColumn("limit", F.lit(None).cast("double"))
     kind = "long" if score == "long" else "double"
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +63,28 @@ def best_matches(vectors: DataFrame, is_query: Column, kernel: Kernel, k: int, s
         else:
             ids, q = matrix(left)
             own, x = matrix(right)
-            found = kernel(ids, q, own, x, k)
+            found = kernel(ids, q, left["limit"].to_numpy().astype(np.float64), own, x, k)
         return pa.table({"query_id": pa.array(ids[found[0]], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2].astype(np.int64 if kind == "long" else np.float64))})
 
     cell = ["q", "r", "dim"]
-    found = queries.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInArrow(meet, f"query_id long, vec_id long, score {kind}")
     order = F.col("score").desc() if highest else F.col("score").asc()
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(order, "vec_id"))
+
+    def search(queries: DataFrame, blocks: Column, rows: DataFrame) -> DataFrame:
+        left = queries.withColumn("q", dealt(query_blocks)).withColumn("r", F.explode(blocks))
+        right = rows.withColumn("q", every(query_blocks))
+        return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(meet, f"query_id long, vec_id long, score {kind}")
+
+    number = lambda a, b: F.sequence(F.lit(a), F.lit(b)).cast("array<bigint>")
+    found = search(queries, number(0, 0), rows.where("r = 0"))
+    if row_blocks > 1:
+        found = materialised(found, "first-block")
+        worst = F.min("score") if highest else F.max("score")
+        # Vectors of different lengths may share an id, and a limit holds for one length only.
+        limits = found.groupBy("query_id").agg(F.when(F.count("*") == k, worst).cast("double").alias("limit"))
+        alone = F.count("*").over(W.partitionBy("vec_id")) == 1
+        limited = queries.drop("limit").withColumn("alone", alone).join(limits.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        limited = materialised(limited.withColumn("limit", F.when(F.col("alone"), F.col("limit"))).drop("alone"), "search-limits")
+        found = found.unionByName(search(limited, number(1, row_blocks - 1), rows.where("r > 0")))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

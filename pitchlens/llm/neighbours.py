@@ -3,8 +3,8 @@
 Vectors are rounded to int8 with a scale of their own, and a product of int8
 tiles gives approximate distances. The rounding error of each vector bounds
 how far off they are. Only pairs whose lower bound is within the k-th smallest
-upper bound are computed again from the original vectors, so that the result
-is exact. Heaps keep each query's nearest from tile to tile.
+upper bound, and within the limit that the query came with, are computed again
+from the original vectors, so that the result is exact. Heaps keep each query's nearest from tile to tile.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pitchlens.llm.blocks import best_matches, is_complete
 
-#: Rows in a product tile.
+#: Queries and rows in a product tile.
 TILE = 2048
 
 
@@ -27,8 +27,13 @@ def quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale, np.sqrt(((x - small * scale[:, None]) ** 2).sum(axis=1))
 
 
-def nearest_in_block(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest_in_block(query_ids: np.ndarray, q: np.ndarray, limits: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k nearest rows in a block."""
+    parts = [_nearest(query_ids[a:a + TILE], q[a:a + TILE], limits[a:a + TILE], ids, x, k) for a in range(0, len(q), TILE)]
+    return tuple(np.concatenate(c) for c in zip(*((n + TILE * p, i, d) for p, (n, i, d) in enumerate(parts))))
+
+
+def _nearest(query_ids: np.ndarray, q: np.ndarray, limits: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Sums of products of int8 are exact in float32 up to 2**24, in float64 beyond.
     exact = np.float32 if q.shape[1] * 127 * 127 < 1 << 24 else np.float64
     q8, q_scale, q_error = quantised(q)
@@ -43,7 +48,7 @@ def nearest_in_block(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: n
         off = q_error[:, None] + x_error + 1e-7 * (q_length[:, None] + x_length)
         upper = np.where(query_ids[:, None] == own, np.inf, about + off)
         kth = np.partition(upper, k - 1, axis=1)[:, k - 1] if len(own) >= k else np.full(len(q), np.inf)
-        kth = np.minimum(kth, [-h[0][0] if len(h) == k else np.inf for h in heaps])
+        kth = np.fmin(np.minimum(kth, [-h[0][0] if len(h) == k else np.inf for h in heaps]), limits)
         near = ~(about - off > kth[:, None]) & (query_ids[:, None] != own)
         for n in range(len(q)):
             rows = np.flatnonzero(near[n])

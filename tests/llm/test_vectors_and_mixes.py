@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlens.llm import mixing, neighbours, quality, topk
+from pitchlens.llm import blocks, mixing, neighbours, quality, topk
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +98,23 @@ def test_quality_of_odd_texts_and_without_labels(spark, documents):
     docs = documents([None, "", "x" * 50_000])
     model = quality.fit_on_labels(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert [r[0] for r in docs.select(quality.quality_score(model, F.col("text"))).collect()] == [0.5, 0.5, 0.5]
+
+
+@pytest.mark.parametrize("search", [neighbours.nearest_neighbours, topk.top_scores])
+def test_search_over_many_blocks_equals_brute_force(spark, vectors, search, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_SIZE", 300)
+    monkeypatch.setattr(blocks, "LEAST_ROWS", 20)
+    test_search_equals_brute_force(spark, vectors, search)
+
+
+def test_few_rows_are_scored_where_vectors_lie_in_clusters():
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(50, 64))
+    x = centres[rng.integers(0, 50, 8000)] + rng.normal(0, 0.1, (8000, 64))
+    ids, scored = np.arange(8000), []
+    n, found, _ = topk.highest_in_block(ids[:40], x[:40], np.full(40, np.nan), ids, x, 10, scored)
+    whole = np.floor(1024 * x).astype(np.int64)
+    for q in range(40):
+        score = whole @ whole[q]
+        assert found[n == q].tolist() == [i for i in np.lexsort((ids, -score)).tolist() if i != q][:10]
+    assert np.mean(scored) < 0.2 * len(x)
