@@ -2,7 +2,7 @@
 
 Each stage takes what the one before kept and returns documents with the same
 columns; the last returns token ids. run() writes every stage's result to the
-shared folder, so that a failure later on costs no earlier stage.
+shared folder, and deletes all but the last once that is written.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pitchlens.llm import bpe, mixing, pii, quality, queries, simhash
-from pitchlens.session import materialised
+from pitchlens.session import last_result_kept, materialised
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder of tables."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with last_result_kept(spark):
+        for name, stage in STAGES:
+            docs = materialised(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
