@@ -12,10 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlens import schema as S
 from pitchlens.plans import (
-    audits, estimates, first_pitch, learning, mixes, pregame, reconciliation, refresh, spellings, steps, tendencies,
+    audits, deliveries, estimates, first_pitch, learning, mixes, pregame, reconciliation, refresh, releases, spellings,
+    steps, tendencies,
 )
 from pitchlens.session import fresh_folder
 from pitchlens.sources import extracts, sinks
@@ -298,6 +300,24 @@ def incremental_first_pitch_refresh(spark: SparkSession, folder: str) -> DataFra
     return refresh.incremental_refresh(spark, *_report_tables(spark, folder), fresh_folder(spark, "outputs"))
 
 
+def published_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary that readers see once the archive and then a season run have been published."""
+    root = fresh_folder(spark, "published")
+    releases.publish(spark, tb.read_detail_archive(spark, folder).withColumn("at_bat_number", F.lit(None).cast("int")), root)
+    releases.publish(spark, first_pitch.first_pitch_detail(*_report_tables(spark, folder)), root)
+    return releases.published_summary(spark, root).drop("position")
+
+
+def delivery_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = refresh.DEFAULT_CUTOFF) -> DataFrame:
+    """Outputs written from the pitches delivered up to a cutoff, then brought up to date from the later ones alone."""
+    pitches, roster, codes = _report_tables(spark, folder)
+    late = F.col("ingested_at") > F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    store, out = fresh_folder(spark, "plate-appearances"), fresh_folder(spark, "outputs")
+    for delivery in (pitches.where(~late), pitches.where(late)):
+        deliveries.refresh_with_delivery(spark, store, delivery, roster, codes, out)
+    return refresh.read_back_summary(spark, out, roster)
+
+
 # -- fetched extracts ------------------------------------------------------------
 
 def tolerant_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,30 @@ def by_game(df: DataFrame) -> DataFrame:
     return df.repartition(*S.GAME_KEY)
 
 
+#: What identifies a plate appearance within its half-inning.
+HALF_INNING_PA = ["pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number"]
+
+
+def first_labelled_pitch(columns: list[str], label: str, carry: tuple[str, ...] = ()) -> Column:
+    """Aggregate over a PA's rows: its first labelled pitch as a struct, null if it has none.
+
+    The greatest of several such structs is the first labelled pitch of all
+    their rows, so partial results can be stored and merged with max().
+    """
+    newest = [F.col("ingested_at").alias("ingested_at")] if "ingested_at" in columns else []
+    payload = [F.col(c) for c in ("balls", "strikes", "pitch_type", "pitch_name", "game_date") if c in columns]
+    payload += [F.col(c) for c in carry if c not in ("balls", "strikes", "pitch_type", "pitch_name", "game_date")]
+    # max() over a struct compares field by field: least pitch number
+    # (negated), then a 0-0 copy, then the newest delivery, then values.
+    ranked = F.struct(
+        (-F.col("pitch_number")).alias("neg_pitch_number"),
+        is_fresh_count().alias("fresh"),
+        *newest,
+        *payload,
+    )
+    return F.max(F.when(F.col(label).isNotNull(), ranked))
+
+
 def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple[str, ...] = (),
                       per_pa: tuple[str, ...] = ()) -> DataFrame:
     """Classify every plate appearance of every (pitcher, game).
@@ -82,31 +106,21 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
     their greatest value over all of the PA's rows.
     """
     label = label or label_column(pitches)
-    cols = set(pitches.columns)
-    newest = [F.col("ingested_at").alias("ingested_at")] if "ingested_at" in cols else []
-    payload = [F.col(c) for c in ("balls", "strikes", "pitch_type", "pitch_name", "game_date") if c in cols]
-    payload += [F.col(c) for c in carry if c not in ("balls", "strikes", "pitch_type", "pitch_name", "game_date")]
-    # max() over a struct compares field by field: least pitch number
-    # (negated), then a 0-0 copy, then the newest delivery, then values.
-    ranked = F.struct(
-        (-F.col("pitch_number")).alias("neg_pitch_number"),
-        is_fresh_count().alias("fresh"),
-        *newest,
-        *payload,
-    )
-    first = F.max(F.when(F.col(label).isNotNull(), ranked))
-
-    pa = by_game(pitches.groupBy("pitcher", "game_pk", "inning", "inning_topbot", "at_bat_number").agg(
-        first.alias("first"), F.max("game_date").alias("game_date"),
+    return classified(pitches.groupBy(*HALF_INNING_PA).agg(
+        first_labelled_pitch(pitches.columns, label, carry).alias("first"), F.max("game_date").alias("game_date"),
         *[F.max(c).alias(c) for c in per_pa],
     ))
 
+
+def classified(pa: DataFrame) -> DataFrame:
+    """Adds what plate_appearances() says of each PA to rows of PAs with their first pitch."""
+    pa = by_game(pa)
     half = Window.partitionBy("pitcher", "game_pk", "inning", "inning_topbot").orderBy("at_bat_number")
     same_pa = Window.partitionBy("pitcher", "game_pk", "at_bat_number")
     game = Window.partitionBy("pitcher", "game_pk")
     game_so_far = game.orderBy("at_bat_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    pa = (
+    return (
         pa.withColumn("pa_order", F.dense_rank().over(half))
         # A PA whose rows straddle two half-innings keeps one first pitch.
         .withColumn("first", F.when(F.col("first") == F.max("first").over(same_pa), F.col("first")))
@@ -122,7 +136,6 @@ def plate_appearances(pitches: DataFrame, label: str | None = None, carry: tuple
         .withColumn("started", F.max(F.col("inning") == 1).over(game))
         .withColumn("bucket", situation_bucket())
     )
-    return pa
 
 
 def situation_bucket(fresh: str = "fresh", inning: str = "inning", pa_order: str = "pa_order",

@@ -84,15 +84,25 @@ def write_per_name(df: DataFrame, root: str, columns: list[str], order: list[Col
     )
 
 
-def read_per_name(spark: SparkSession, root: str, file_schema: T.StructType) -> DataFrame:
+def read_per_name(spark: SparkSession, root: str, file_schema: T.StructType, releases: DataFrame | None = None) -> DataFrame:
     """Read per-name CSV outputs back with each line's 1-based position in its name's file.
 
     Each name folder holds one file that a single task reads in order, so a
-    row's position is its rank by (file, read order) within the name.
+    row's position is its rank by (file, read order) within the name. Where
+    the root holds one folder per release, `releases` (name, release) tells
+    which to read each name from.
     """
-    schema = T.StructType(list(file_schema.fields) + [T.StructField("name", T.StringType())])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    fields = [T.StructField("name", T.StringType())]
+    reader, folders = spark.read.options(**CSV_OPTIONS), [root]
+    if releases is not None:
+        fields.append(T.StructField("release", T.StringType()))
+        # At most one release for each name.
+        folders = [f"{root}/release={r.release}" for r in releases.select("release").distinct().collect()]
+        reader = reader.option("basePath", root)
+    df = reader.schema(T.StructType(list(file_schema.fields) + fields)).csv(folders)
     df = df.withColumn("__file", F.col("_metadata.file_path")).withColumn("__seq", F.monotonically_increasing_id())
+    if releases is not None:
+        df = df.join(releases, ["name", "release"], "left_semi")
     w = Window.partitionBy("name").orderBy("__file", "__seq")
     return df.withColumn("position", F.row_number().over(w)).select(
         "name", "position", *file_schema.fieldNames()
