@@ -14,13 +14,15 @@ at any size, and a model is a small table that rows are joined with.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens import schema as S
+from pitchlens.operators.joins import broadcast_if_small
 from pitchlens.plans.first_pitch import first_pitch_detail
 from pitchlens.session import materialised
 
@@ -56,28 +58,35 @@ SPLIT_DATE = dt.date(2026, 8, 1)
 #: How many first pitches a wider group's shares count for beside a narrower group's own.
 BACKOFF = 5.0
 
+#: Days after which a first pitch counts half. The one that did best just before the split date is used.
+HALF_LIVES = [30, 120, 480]
+
+#: How many days before the split date the half-lives are compared on.
+TRIAL_DAYS = 60
+
 SITUATION = ["pitcher", "bucket", "side"]
 
 
-def predicted_names(learned: DataFrame, situations: DataFrame) -> DataFrame:
-    """The likeliest first-pitch name (`predicted`) of each situation.
+def predicted_names(learned: DataFrame, situations: DataFrame, day: dt.date, half_life: int) -> DataFrame:
+    """The likeliest first-pitch name (`predicted`) of each situation on a day.
 
-    Names collect votes: one for each time the pitcher threw them in the
+    Names collect votes, which fade with age: one for each time the pitcher threw them in the
     bucket, fewer for each time in any bucket, and fewer still by their share
     among all pitchers' first pitches in the bucket to that batter side. The
     more is known about a pitcher, the less the wider groups count.
     """
-    seen = learned.groupBy("pitcher").agg(F.count(F.lit(1)).alias("seen"))
+    learned = learned.withColumn("worth", F.pow(F.lit(0.5), F.date_diff(F.lit(day), "game_date") / half_life))
+    seen = learned.groupBy("pitcher").agg(F.sum("worth").alias("seen"))
     asked = situations.select(*SITUATION).distinct().join(seen, "pitcher", "left")
     asked = asked.withColumn("weight", BACKOFF / (F.coalesce("seen", F.lit(0)) + BACKOFF))
 
     def votes(keys: list[str], vote: Column) -> DataFrame:
-        counts = learned.groupBy(*keys, "pitch_name").agg(F.count(F.lit(1)).alias("n"))
+        counts = learned.groupBy(*keys, "pitch_name").agg(F.sum("worth").alias("n"))
         counts = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*keys)))
         return asked.join(counts, keys).select(*SITUATION, "pitch_name", vote.alias("vote"))
 
     every = (
-        votes(["pitcher", "bucket"], F.col("n").cast("double"))
+        votes(["pitcher", "bucket"], F.col("n"))
         .unionByName(votes(["pitcher"], F.col("weight") * F.col("n")))
         .unionByName(votes(["bucket", "side"], F.col("weight") * BACKOFF * F.col("share")))
     )
@@ -87,12 +96,22 @@ def predicted_names(learned: DataFrame, situations: DataFrame) -> DataFrame:
     return scores.groupBy(*SITUATION).agg(F.min_by("pitch_name", F.struct(-F.col("score"), F.col("pitch_name"))).alias("predicted"))
 
 
+def best_half_life(learned: DataFrame, split: dt.date) -> int:
+    """The half-life that predicts most of the last days before the split date, from the days before those; the longest among equals."""
+    trial = split - dt.timedelta(days=TRIAL_DAYS)
+    before, after = learned.where(F.col("game_date") < F.lit(trial)), learned.where(F.col("game_date") >= F.lit(trial))
+    right = F.count_if(F.col("predicted") == F.col("pitch_name"))
+    results = [after.join(predicted_names(before, after, trial, days), SITUATION).agg(F.struct(right.alias("right"), F.lit(days).alias("days")).alias("result"))
+               for days in HALF_LIVES]
+    return reduce(DataFrame.unionByName, results).agg(F.max("result").alias("best")).first()["best"]["days"]
+
+
 def _split_detail(pitches: DataFrame, roster: DataFrame, codes: DataFrame, split: dt.date) -> tuple[DataFrame, DataFrame]:
     """Named detail rows before the split date, and those from it on with the name predicted for them."""
     detail = first_pitch_detail(pitches, roster, codes, carry=("stand",)).where("pitch_name IS NOT NULL")
     detail = materialised(detail.withColumn("side", F.coalesce("stand", F.lit(""))), "first-pitches")
     learned, later = detail.where(F.col("game_date") < F.lit(split)), detail.where(F.col("game_date") >= F.lit(split))
-    scored = later.join(predicted_names(learned, later), SITUATION, "left")
+    scored = later.join(predicted_names(learned, later, split, best_half_life(learned, split)), SITUATION, "left")
     # Where nobody has been seen in the bucket and the pitcher is new, the most frequent name of all.
     overall = F.lit(commonest(learned, [], "pitch_name").first()["usual"]).cast("string")
     return learned, scored.withColumn("predicted", F.coalesce("predicted", overall))
@@ -211,7 +230,7 @@ MOST_ROUNDS = 1000
 
 
 def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4, seed: int = 5):
-    """Fit k-means on each rostered pitcher's first-pitch mix; returns (model, mix vectors, names).
+    """Fit k-means on each rostered pitcher's first-pitch mix; returns (model, mix vectors).
 
     k-means runs until no center moves (tolerance 0) within a generous
     iteration bound, i.e. until the groups stop changing.
@@ -220,31 +239,28 @@ def fit_pitcher_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame
     counts = d.groupBy("pitcher", "name", "pitch_name").agg(F.count(F.lit(1)).alias("n"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("pitcher")))
     shares = materialised(shares, "first-pitch-shares")  # k-means reads them once a round
-    # One feature per distinct pitch name (a few dozen at most). Columns are
-    # named by position: names can differ only in case ("Sinker", "SINKER").
-    names = sorted(r[0] for r in shares.select("pitch_name").distinct().collect())
-    wide = shares.groupBy("pitcher", "name").agg(*[
-        F.coalesce(F.sum(F.when(F.col("pitch_name") == F.lit(n), F.col("share"))), F.lit(0.0)).alias(f"__mix_{i}")
-        for i, n in enumerate(names)
-    ])
-    vectors = VectorAssembler(inputCols=[f"__mix_{i}" for i in range(len(names))], outputCol="features").transform(wide)
+    names = shares.select("pitch_name").distinct()  # a few dozen
+    names = names.withColumn("feature", (F.row_number().over(Window.orderBy("pitch_name")) - 1).cast("int"))
+    by_pitcher = shares.join(broadcast_if_small(names), "pitch_name").groupBy("pitcher", "name").agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "share"))).alias("mix"),
+        F.max(F.struct("share", "pitch_name")).alias("top"))
+    every = F.sequence(F.lit(0), F.lit(names.count() - 1))
+    features = F.transform(every, lambda n: F.coalesce(F.try_element_at("mix", n), F.lit(0.0)))
+    vectors = by_pitcher.select("pitcher", "name", "top", array_to_vector(features).alias("features"))
     distinct = vectors.select("features").distinct().limit(k).count()
     if distinct == 0:
         raise ValueError("no rostered pitcher has a named first pitch to group by")
     model = KMeans(k=max(2, min(k, distinct)), seed=seed, maxIter=MOST_ROUNDS, tol=0.0).fit(vectors)
     if model.summary.numIter >= MOST_ROUNDS:
         raise RuntimeError(f"groups still changed after {MOST_ROUNDS} rounds")
-    return model, vectors, names
+    return model, vectors
 
 
 def pitcher_mix_clusters(pitches: DataFrame, roster: DataFrame, codes: DataFrame, k: int = 4,
                          seed: int = 5) -> DataFrame:
     """Cluster rostered pitchers by their first-pitch mix (share of each name over all detail rows)."""
-    model, vectors, names = fit_pitcher_clusters(pitches, roster, codes, k, seed)
-    out = model.transform(vectors)
-    top = F.array_max(F.arrays_zip(F.array(*[F.col(f"__mix_{i}") for i in range(len(names))]),
-                                   F.array(*[F.lit(n) for n in names])))
-    return out.select(
+    model, vectors = fit_pitcher_clusters(pitches, roster, codes, k, seed)
+    return model.transform(vectors).select(
         "pitcher", "name", F.col("prediction").cast("int").alias("cluster"),
-        top["0"].alias("top_share"), top["1"].alias("top_pitch_name"),
+        F.col("top.share").alias("top_share"), F.col("top.pitch_name").alias("top_pitch_name"),
     )

@@ -86,7 +86,7 @@ def test_clusters_are_a_fixed_point(spark, data_root):
     out = jobs.pitcher_mix_clusters(spark, folder).toPandas()
     assert out.pitcher.is_unique and len(out) > 0
     p, r, c = tb.read_pitches(spark, folder), tb.read_roster(spark, folder), tb.read_pitch_codes(spark, folder)
-    model, vectors, _ = learning.fit_pitcher_clusters(p, r, c)
+    model, vectors = learning.fit_pitcher_clusters(p, r, c)
     centers = np.array(model.clusterCenters())
     assigned = {row["pitcher"]: row["cluster"] for row in out.to_dict("records")}
     for row in vectors.select("pitcher", "features").collect():
