@@ -7,7 +7,8 @@ and leaves when deletions take the count below it. So documents can be added and
 deleted in any order, and a line comes back once few documents are left with it.
 
 To clean documents, the lines of each group of documents are tested against the
-filters, shard by shard, and the few that pass are confirmed by their counts.
+filters, a few groups and one shard at a time, and the few that pass are confirmed
+by their counts.
 Lines travel as digests, one for each group that has them, so that a line in
 every document costs a few bytes a group.
 
@@ -33,6 +34,9 @@ LEAST_DOCUMENTS = 10
 #: Common lines in a shard, on average, and characters of text in a group of documents.
 SHARD_LINES, GROUP_CHARS = 1 << 16, 4_000_000
 
+#: Groups of documents whose lines one task tests at a time, if there is one shard. With more shards it tests fewer lines of more groups.
+TESTED_GROUPS = 8
+
 _SPACE = b" \t\n\v\f\r"
 
 
@@ -137,10 +141,10 @@ def _lines_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["_group", "line", "docs"])
 
 
-def _grouped(docs: DataFrame) -> DataFrame:
-    """The documents with the number of the group each belongs to."""
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    return docs.withColumn("_group", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 + chars // GROUP_CHARS)))
+def _grouped(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with the number of the group each belongs to, and how many groups there are."""
+    groups = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARS
+    return docs.withColumn("_group", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups))), groups
 
 
 def _group_lines(grouped: DataFrame) -> DataFrame:
@@ -193,7 +197,7 @@ def delete_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
 
 
 def _passing(filters: pa.Table, asked: pa.Table) -> pa.Table:
-    """The groups' lines that a shard's filter may hold."""
+    """Those of some groups' lines that a shard's filter may hold."""
     asked = asked.select(["_group", "line"])
     if not filters.num_rows or not asked.num_rows:
         return asked.slice(0, 0)
@@ -216,8 +220,12 @@ def _clean(docs: pa.Table, common: pa.Table) -> pa.Table:
 
 def without_common_lines(index: LineIndex, docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_lines, n_dropped and `kept`, its text without the index's common lines."""
-    docs = _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    asked = _group_lines(docs).select("_group", "line").distinct().select(_shard(index.shards), "_group", "line")
-    passing = index.filters.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(_passing, "_group long, line binary")
+    docs, groups = _grouped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    # Each part of the groups gets its own copy of the filters, so no task holds more lines when there are more documents.
+    parts = -(-groups // (TESTED_GROUPS * index.shards))
+    asked = _group_lines(docs).select("_group", "line").distinct().select(
+        _shard(index.shards), F.pmod("_group", F.lit(parts)).cast("int").alias("part"), "_group", "line")
+    filters = index.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    passing = filters.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(_passing, "_group long, line binary")
     confirmed = passing.join(index.counts.where(F.col("docs") >= index.least_docs).select("line"), "line")
     return docs.groupBy("_group").cogroup(confirmed.groupBy("_group")).applyInArrow(_clean, "doc_id long, n_lines long, n_dropped long, kept string")

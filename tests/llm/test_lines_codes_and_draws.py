@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import uuid
 import zlib
 from collections import Counter
 
@@ -66,6 +67,22 @@ def test_filters_are_dealt_anew_when_common_lines_outgrow_them(spark, documents,
     assert cleaned(index, documents(texts)) == plainly_cleaned(texts, texts, 3)
 
 
+def test_a_task_tests_the_lines_of_few_documents_however_many_there_are(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(lines, "GROUP_CHARS", 500)
+    passing = lines._passing
+
+    def noted(filters, asked):
+        (tmp_path / uuid.uuid4().hex).write_text(str(asked.num_rows))
+        return passing(filters, asked)
+
+    monkeypatch.setattr(lines, "_passing", noted)
+    texts = with_shared_lines(600, 4)
+    docs = documents(texts)
+    assert cleaned(lines.add_documents(lines.empty_index(spark, 12), docs), docs) == plainly_cleaned(texts, texts, 12)
+    sizes = [int(file.read_text()) for file in tmp_path.iterdir()]
+    assert sum(sizes) > 2000 and max(sizes) < sum(sizes) / 4
+
+
 def test_no_documents_have_no_lines(spark, documents):
     docs = documents(["x"]).where("doc_id < 0")
     assert lines.without_common_lines(lines.add_documents(lines.empty_index(spark), docs), docs).count() == 0
