@@ -46,6 +46,25 @@ def require_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.select(*out)
 
 
+def with_keys(df: DataFrame) -> DataFrame:
+    """Rows of a feed whose records may be cut short, with a value for each null sequence key.
+
+    Rows without a pitcher or game belong to no outing and are left out. The
+    others still show in which inning the pitcher appeared and whom they faced.
+    Missing half-innings count as one of their own; rows without a plate
+    appearance or pitch number come last and cannot be a first pitch.
+    """
+    label, last = label_column(df), F.lit(2**31 - 1)
+    numbered = F.col("at_bat_number").isNotNull() & F.col("pitch_number").isNotNull()
+    return df.where("pitcher IS NOT NULL AND game_pk IS NOT NULL").withColumns({
+        label: F.when(numbered, F.col(label)),
+        "inning": F.coalesce("inning", F.lit(0)),
+        "inning_topbot": F.coalesce("inning_topbot", F.lit("")),
+        "at_bat_number": F.coalesce("at_bat_number", last),
+        "pitch_number": F.coalesce("pitch_number", last),
+    })
+
+
 def is_fresh_count(balls: Column | str = "balls", strikes: Column | str = "strikes") -> Column:
     """True at a 0-0 count; a null ball or strike count is not 0-0 (never null)."""
     b = F.col(balls) if isinstance(balls, str) else balls

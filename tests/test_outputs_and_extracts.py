@@ -9,6 +9,7 @@ import csv
 import datetime as dt
 import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,8 +136,8 @@ def test_fewer_fields_leave_nulls_and_windows_fall_back(spark):
     assert q == {1: (ex.EXTRA_FIELDS, True), 3: (ex.NULL_BODY, False)}
 
 
-def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
-    """Parse the extracts with plain Python, then state the report over those rows in SQL."""
+def extract_summary_like_sql(spark, folder) -> int:
+    """Parse the extracts with plain Python, then state the report over those rows in SQL. Returns the number of rows."""
     import pandas as pd
 
     from pitchlens import jobs
@@ -144,7 +145,6 @@ def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
 
     from support import assert_same_rows, duck
 
-    folder = f"{data_root}/sf0.1"
     raw = tb.read_extracts(spark, folder).toPandas()
     records = []
     for _, g in raw.groupby(["pitcher", "start_date", "end_date"]):
@@ -167,8 +167,39 @@ def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
           TRY_CAST(strikes AS INTEGER) AS strikes, pitch_type, pitch_name, CAST(NULL AS TIMESTAMP) AS ingested_at
         FROM parsed
     """)
-    n = assert_same_rows(jobs.extract_first_pitch_summary(spark, folder), con, FIRST_PITCH_SUMMARY_SQL)
-    assert n > 0
+    return assert_same_rows(jobs.extract_first_pitch_summary(spark, folder), con, FIRST_PITCH_SUMMARY_SQL)
+
+
+def test_extract_summary_matches_sql_over_plainly_parsed_rows(spark, data_root):
+    assert extract_summary_like_sql(spark, f"{data_root}/sf0.1") > 0
+
+
+def test_extract_summary_with_records_cut_short_or_lacking_keys(spark, tmp_path):
+    header = "pitch_type,game_date,pitcher,game_type,balls,strikes,inning,inning_topbot,game_pk,at_bat_number,pitch_number,pitch_name".split(",")
+    # Inning, plate appearance, pitch and balls of a made-up start, whose last record can pass for plate appearance 5 when cut.
+    game = [(1, 1, 1, 0), (1, 2, 1, 0), (1, 2, 2, 1), (1, 3, 1, 0), (2, 12, 1, 1), (4, 49, 1, 0), (4, 51, 1, 0)]
+
+    def records(pitcher):
+        return [["FF", "2026-05-01", str(pitcher), "R", str(balls), "0", str(inning), "Top", "7001", str(pa), str(pitch), f"name {pa}"]
+                for inning, pa, pitch, balls in game]
+
+    text = lambda rows: "\n".join(",".join(r) for r in [header, *rows])
+    bodies = [text(records(1000 + cut))[:-cut] for cut in range(1, len(",".join(records(1000)[-1])))]
+    for row in range(len(game)):
+        for key in S.SEQUENCE_KEYS:
+            rows = records(1000 + len(bodies) + 1)
+            rows[row][header.index(key)] = ""
+            bodies.append(text(rows))
+    day = dt.date(2026, 5, 1)
+    pitchers = range(1001, 1001 + len(bodies))
+    tables = {
+        "pitch_extracts": ([(p, p, day, day, 1, dt.datetime(2026, 5, 2), body) for p, body in zip(pitchers, bodies)], S.PITCH_EXTRACTS),
+        "roster": ([(f"name_{p}", p) for p in pitchers], "name string, pitcher long"),
+        "pitch_codes": ([("FF", "Fastball")], "code string, name string"),
+    }
+    for name, (rows, schema) in tables.items():
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), tmp_path / f"{name}.parquet")
+    assert extract_summary_like_sql(spark, str(tmp_path)) > 3 * len(bodies)
 
 
 def test_spelling_variants_match_plain_normalisation(spark, medium):
